@@ -1,0 +1,452 @@
+"""Small image networks trained data-parallel on Spark.
+
+Layers (3x3 convolution with padding 1, batch normalisation, ReLU, 2x2 max
+pooling, dropout, linear) are written with NumPy forward and backward
+passes. Training is data-parallel: each epoch broadcasts the weights and
+optimizer state, every partition takes mini-batch steps over its own rows in
+a seeded order, and the driver averages the returned states weighted by rows
+(federated averaging). With one partition this is plain mini-batch
+training; the partition count is a parameter.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+import math
+import pickle
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DTYPE = np.float32
+
+
+# ---------- architectures ----------
+
+def linear_spec(size: int, outputs: int = 1) -> list:
+    return [("flatten",), ("linear", "fc", size * size, outputs)]
+
+
+def cnn_spec(size: int, outputs: int = 1, dropout: float = 0.5) -> list:
+    """Two blocks of conv 3x3 (32, 64), ReLU, 2x2 pooling; dropout; linear."""
+    s = size // 4
+    return [("conv", "c1", 1, 32), ("relu",), ("pool",), ("conv", "c2", 32, 64), ("relu",), ("pool",),
+            ("dropout", dropout), ("flatten",), ("linear", "fc", 64 * s * s, outputs)]
+
+
+def deep_cnn_spec(size: int, outputs: int = 1, dropout: float = 0.65) -> list:
+    """Three blocks of conv (32, 64, 128), batch norm, ReLU, pooling; linear 256, ReLU, dropout, linear."""
+    s = size // 8
+    return [("conv", "c1", 1, 32), ("bn", "b1", 32), ("relu",), ("pool",),
+            ("conv", "c2", 32, 64), ("bn", "b2", 64), ("relu",), ("pool",),
+            ("conv", "c3", 64, 128), ("bn", "b3", 128), ("relu",), ("pool",),
+            ("flatten",), ("linear", "fc1", 128 * s * s, 256), ("relu",), ("dropout", dropout),
+            ("linear", "fc2", 256, outputs)]
+
+
+def init_params(spec: list, seed: int) -> tuple[dict, dict]:
+    """Uniform(+-1/sqrt(fan_in)) weights and biases; batch-norm scale 1, shift 0."""
+    rng = np.random.default_rng(seed)
+    params, state = {}, {}
+    for layer in spec:
+        if layer[0] == "conv":
+            _, name, cin, cout = layer
+            bound = 1 / math.sqrt(cin * 9)
+            params[name + ".w"] = rng.uniform(-bound, bound, (cout, cin, 3, 3)).astype(DTYPE)
+            params[name + ".b"] = rng.uniform(-bound, bound, cout).astype(DTYPE)
+        elif layer[0] == "linear":
+            _, name, fin, fout = layer
+            bound = 1 / math.sqrt(fin)
+            params[name + ".w"] = rng.uniform(-bound, bound, (fout, fin)).astype(DTYPE)
+            params[name + ".b"] = rng.uniform(-bound, bound, fout).astype(DTYPE)
+        elif layer[0] == "bn":
+            _, name, c = layer
+            params[name + ".g"] = np.ones(c, DTYPE)
+            params[name + ".b"] = np.zeros(c, DTYPE)
+            state[name + ".mean"] = np.zeros(c, DTYPE)
+            state[name + ".var"] = np.ones(c, DTYPE)
+    return params, state
+
+
+def parameter_count(spec: list) -> int:
+    params, _ = init_params(spec, 0)
+    return int(sum(v.size for v in params.values()))
+
+
+# ---------- forward and backward ----------
+
+def _im2col(x: np.ndarray) -> np.ndarray:
+    n, c, h, w = x.shape
+    xp = np.pad(x, ((0, 0), (0, 0), (1, 1), (1, 1)))
+    cols = np.empty((n, h, w, c, 9), dtype=x.dtype)
+    k = 0
+    for dy in range(3):
+        for dx in range(3):
+            cols[..., k] = xp[:, :, dy:dy + h, dx:dx + w].transpose(0, 2, 3, 1)
+            k += 1
+    return cols.reshape(n * h * w, c * 9)
+
+
+def _col2im(dcols: np.ndarray, shape) -> np.ndarray:
+    n, c, h, w = shape
+    d = dcols.reshape(n, h, w, c, 9)
+    dxp = np.zeros((n, c, h + 2, w + 2), dtype=dcols.dtype)
+    k = 0
+    for dy in range(3):
+        for dx in range(3):
+            dxp[:, :, dy:dy + h, dx:dx + w] += d[..., k].transpose(0, 3, 1, 2)
+            k += 1
+    return dxp[:, :, 1:-1, 1:-1]
+
+
+def forward(spec, params, state, x, train: bool, rng=None, momentum: float = 0.1):
+    caches = []
+    new_state = dict(state)
+    for layer in spec:
+        kind = layer[0]
+        if kind == "conv":
+            name = layer[1]
+            wt, b = params[name + ".w"], params[name + ".b"]
+            n, c, h, w = x.shape
+            cols = _im2col(x)
+            out = cols @ wt.reshape(wt.shape[0], -1).T + b
+            caches.append((cols, x.shape))
+            x = out.reshape(n, h, w, -1).transpose(0, 3, 1, 2)
+        elif kind == "bn":
+            name = layer[1]
+            g, b = params[name + ".g"], params[name + ".b"]
+            if train:
+                mu = x.mean(axis=(0, 2, 3))
+                var = x.var(axis=(0, 2, 3))
+                m = x.shape[0] * x.shape[2] * x.shape[3]
+                new_state[name + ".mean"] = ((1 - momentum) * state[name + ".mean"] + momentum * mu).astype(DTYPE)
+                new_state[name + ".var"] = ((1 - momentum) * state[name + ".var"]
+                                            + momentum * var * m / max(m - 1, 1)).astype(DTYPE)
+            else:
+                mu, var = state[name + ".mean"], state[name + ".var"]
+            inv = 1 / np.sqrt(var + 1e-5)
+            xhat = (x - mu[None, :, None, None]) * inv[None, :, None, None]
+            caches.append((xhat, inv))
+            x = xhat * g[None, :, None, None] + b[None, :, None, None]
+        elif kind == "relu":
+            caches.append(x > 0)
+            x = np.maximum(x, 0)
+        elif kind == "pool":
+            n, c, h, w = x.shape
+            r = x.reshape(n, c, h // 2, 2, w // 2, 2)
+            out = r.max(axis=(3, 5))
+            mask = r == out[:, :, :, None, :, None]
+            caches.append(mask)
+            x = out
+        elif kind == "dropout":
+            p = layer[1]
+            if train and p > 0:
+                keep = (rng.random(x.shape) >= p).astype(x.dtype) / (1 - p)
+                caches.append(keep)
+                x = x * keep
+            else:
+                caches.append(None)
+        elif kind == "flatten":
+            caches.append(x.shape)
+            x = x.reshape(x.shape[0], -1)
+        elif kind == "linear":
+            name = layer[1]
+            caches.append(x)
+            x = x @ params[name + ".w"].T + params[name + ".b"]
+    return x, caches, new_state
+
+
+def backward(spec, params, caches, dout):
+    grads = {}
+    for layer, cache in zip(reversed(spec), reversed(caches)):
+        kind = layer[0]
+        if kind == "linear":
+            name = layer[1]
+            grads[name + ".w"] = dout.T @ cache
+            grads[name + ".b"] = dout.sum(axis=0)
+            dout = dout @ params[name + ".w"]
+        elif kind == "flatten":
+            dout = dout.reshape(cache)
+        elif kind == "dropout":
+            if cache is not None:
+                dout = dout * cache
+        elif kind == "pool":
+            mask = cache
+            n, c, h2, _, w2, _ = mask.shape
+            d = dout[:, :, :, None, :, None] * mask
+            d = d / np.maximum(mask.sum(axis=(3, 5), keepdims=True), 1)
+            dout = d.reshape(n, c, h2 * 2, w2 * 2)
+        elif kind == "relu":
+            dout = dout * cache
+        elif kind == "bn":
+            name = layer[1]
+            xhat, inv = cache
+            g = params[name + ".g"]
+            grads[name + ".g"] = (dout * xhat).sum(axis=(0, 2, 3))
+            grads[name + ".b"] = dout.sum(axis=(0, 2, 3))
+            m = dout.shape[0] * dout.shape[2] * dout.shape[3]
+            dxhat = dout * g[None, :, None, None]
+            dout = (inv[None, :, None, None] / m) * (
+                m * dxhat - dxhat.sum(axis=(0, 2, 3), keepdims=True)
+                - xhat * (dxhat * xhat).sum(axis=(0, 2, 3), keepdims=True))
+        elif kind == "conv":
+            name = layer[1]
+            cols, shape = cache
+            wt = params[name + ".w"]
+            n, cout, h, w = dout.shape
+            d2 = dout.transpose(0, 2, 3, 1).reshape(-1, cout)
+            grads[name + ".w"] = (d2.T @ cols).reshape(wt.shape)
+            grads[name + ".b"] = d2.sum(axis=0)
+            dout = _col2im(d2 @ wt.reshape(cout, -1), shape)
+    return grads
+
+
+def loss_and_grad(logits: np.ndarray, y: np.ndarray, multiclass: bool):
+    """(per-row losses, d mean loss / d logits)."""
+    n = logits.shape[0]
+    if multiclass:
+        m = logits.max(axis=1, keepdims=True)
+        ex = np.exp(logits - m)
+        s = ex.sum(axis=1, keepdims=True)
+        losses = (np.log(s) + m)[:, 0] - logits[np.arange(n), y]
+        d = ex / s
+        d[np.arange(n), y] -= 1
+        return losses, d / n
+    z = logits[:, 0]
+    losses = np.maximum(z, 0) - z * y + np.log1p(np.exp(-np.abs(z)))
+    p = np.where(z >= 0, 1 / (1 + np.exp(-np.abs(z))), np.exp(-np.abs(z)) / (1 + np.exp(-np.abs(z))))
+    return losses, ((p - y) / n)[:, None].astype(logits.dtype)
+
+
+# ---------- optimizers ----------
+
+OPTIMIZERS = ("adamw", "adam", "sgd")
+
+
+def optimizer_name(name: str) -> str:
+    """AdamW, Adam or SGD; any other name falls back to SGD."""
+    n = (name or "").lower()
+    return n if n in OPTIMIZERS else "sgd"
+
+
+def step(params, grads, opt, name: str, lr: float, wd: float, betas=(0.9, 0.999), eps=1e-8):
+    """One optimizer step. Adam and SGD add the decay to the gradient; AdamW decouples it."""
+    name = optimizer_name(name)
+    t = opt.get("t", 0) + 1
+    opt["t"] = t
+    for k, p in params.items():
+        g = grads.get(k)
+        if g is None:
+            continue
+        if name in ("adam", "sgd") and wd:
+            g = g + wd * p
+        if name == "sgd":
+            params[k] = (p - lr * g).astype(DTYPE)
+            continue
+        m = opt.get("m." + k, np.zeros_like(p))
+        v = opt.get("v." + k, np.zeros_like(p))
+        m = betas[0] * m + (1 - betas[0]) * g
+        v = betas[1] * v + (1 - betas[1]) * g * g
+        opt["m." + k], opt["v." + k] = m.astype(DTYPE), v.astype(DTYPE)
+        mhat = m / (1 - betas[0] ** t)
+        vhat = v / (1 - betas[1] ** t)
+        if name == "adamw" and wd:
+            p = p * (1 - lr * wd)
+        params[k] = (p - lr * mhat / (np.sqrt(vhat) + eps)).astype(DTYPE)
+
+
+# ---------- Spark training ----------
+
+@dataclass
+class TrainConfig:
+    spec: list
+    epochs: int
+    lr: float
+    weight_decay: float
+    optimizer: str = "adamw"
+    batch_size: int = 64
+    seed: int = 0
+    multiclass: bool = False
+    size: int = 64
+    mean: float = 0.0
+    sd: float = 1.0
+    augment: str | None = None      # None, 'linear' or 'nonlinear'
+    partitions: int | None = None
+
+
+@dataclass
+class Trained:
+    params: dict
+    state: dict
+    history: list = field(default_factory=list)   # (epoch, split, rows, loss)
+
+
+def _u(*parts) -> float:
+    h = hashlib.md5(":".join(str(p) for p in parts).encode()).hexdigest()[:13]
+    return int(h, 16) / float(2 ** 52)
+
+
+def augment_image(img: np.ndarray, kind: str | None, seed: int, epoch: int, key: str) -> np.ndarray:
+    """Seeded per-(epoch, image) augmentation of raw grey levels."""
+    if not kind:
+        return img
+    from tessera.functions import imaging
+    if kind == "linear":
+        return imaging.flip_horizontal(img) if _u(seed, epoch, "flip", key) < 0.5 else img
+    size = img.shape[0]
+    img = imaging.affine_warp(img, _u(seed, epoch, "angle", key) * 20 - 10,
+                              (_u(seed, epoch, "tx", key) * 2 - 1) * 0.1 * size,
+                              (_u(seed, epoch, "ty", key) * 2 - 1) * 0.1 * size,
+                              0.9 + _u(seed, epoch, "scale", key) * 0.2)
+    if _u(seed, epoch, "flip", key) < 0.5:
+        img = imaging.flip_horizontal(img)
+    return imaging.affine_warp(img, _u(seed, epoch, "rotation", key) * 20 - 10, 0.0, 0.0, 1.0)
+
+
+def _batch_arrays(batch: pa.RecordBatch, size: int):
+    keys = batch.column("key").to_pylist()
+    x = np.asarray(batch.column("pixels").flatten(), dtype=np.float32).reshape(len(keys), size, size)
+    y = np.asarray(batch.column("truth").to_pylist(), dtype=np.int64)
+    return keys, x, y
+
+
+def _local_epoch(cfg: TrainConfig, bc, epoch: int):
+    def run(batches):
+        params, state, opt = pickle.loads(bc.value)
+        keys, xs, ys = [], [], []
+        for b in batches:
+            k, x, y = _batch_arrays(b, cfg.size)
+            keys += k
+            xs.append(x)
+            ys.append(y)
+        if not keys:
+            return
+        x = np.concatenate(xs)
+        y = np.concatenate(ys)
+        order = sorted(range(len(keys)), key=lambda i: (_u(cfg.seed, epoch, "order", keys[i]), keys[i]))
+        rng = np.random.default_rng(int(_u(cfg.seed, epoch, "dropout", keys[order[0]]) * 2 ** 31))
+        loss_sum = 0.0
+        for start in range(0, len(order), cfg.batch_size):
+            idx = order[start:start + cfg.batch_size]
+            imgs = np.stack([augment_image(x[i], cfg.augment, cfg.seed, epoch, keys[i]) for i in idx])
+            xb = ((imgs - cfg.mean) / cfg.sd).astype(DTYPE)[:, None, :, :]
+            out, caches, state = forward(cfg.spec, params, state, xb, True, rng)
+            losses, dlog = loss_and_grad(out, y[idx], cfg.multiclass)
+            loss_sum += float(losses.sum())
+            step(params, backward(cfg.spec, params, caches, dlog.astype(DTYPE)), opt, cfg.optimizer,
+                 cfg.lr, cfg.weight_decay)
+        blob = pickle.dumps((params, state, opt))
+        yield pa.RecordBatch.from_pydict({"n": [len(keys)], "loss": [loss_sum], "blob": [blob]})
+    return run
+
+
+def _average(parts: list) -> tuple:
+    total = sum(n for n, _ in parts)
+    states = [pickle.loads(b) for _, b in parts]
+    out = []
+    for j in range(3):
+        merged = {}
+        for key in states[0][j]:
+            if key == "t":
+                merged[key] = max(s[j][key] for s in states)
+            else:
+                merged[key] = (sum(s[j][key].astype(np.float64) * (n / total)
+                                   for (n, _), s in zip(parts, states))).astype(DTYPE)
+        out.append(merged)
+    return tuple(out)
+
+
+def training_frame(df: DataFrame, key: str, pixels: str, truth: str, partitions: int | None = None) -> DataFrame:
+    """(key, pixels, truth) hash-partitioned by key into a fixed number of partitions."""
+    n = df.count()
+    parts = partitions or max(1, min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n / 1000)))
+    return df.select(F.col(key).alias("key"), F.col(pixels).alias("pixels"),
+                     F.col(truth).alias("truth")).repartition(parts, "key")
+
+
+def evaluate(df: DataFrame, cfg: TrainConfig, params: dict, state: dict) -> tuple[int, float]:
+    """(rows, summed loss) of a trained network over (key, pixels, truth) rows."""
+    bc = df.sparkSession.sparkContext.broadcast(pickle.dumps((params, state)))
+
+    def run(batches):
+        p, s = pickle.loads(bc.value)
+        n, total = 0, 0.0
+        for b in batches:
+            keys, x, y = _batch_arrays(b, cfg.size)
+            if not keys:
+                continue
+            for start in range(0, len(keys), 256):
+                xb = ((x[start:start + 256] - cfg.mean) / cfg.sd).astype(DTYPE)[:, None]
+                out, _, _ = forward(cfg.spec, p, s, xb, False)
+                losses, _ = loss_and_grad(out, y[start:start + 256], cfg.multiclass)
+                total += float(losses.sum())
+                n += len(losses)
+        yield pa.RecordBatch.from_pydict({"n": [n], "loss": [total]})
+    rows = df.mapInArrow(run, "n BIGINT, loss DOUBLE").collect()
+    bc.unpersist()
+    return sum(r["n"] for r in rows), sum(r["loss"] for r in rows)
+
+
+def train(train_df: DataFrame, cfg: TrainConfig, test_df: DataFrame | None = None) -> Trained:
+    """Train ``cfg.spec`` on (key, pixels, truth) rows; record per-epoch losses.
+
+    The train loss of an epoch is the row-weighted mean over the rows seen
+    in it; the test loss uses the averaged weights after the epoch.
+    """
+    from tessera.workers import ship_package
+    spark = train_df.sparkSession
+    ship_package(spark)
+    params, state = init_params(cfg.spec, cfg.seed)
+    opt: dict = {}
+    result = Trained(params, state)
+    for epoch in range(cfg.epochs):
+        bc = spark.sparkContext.broadcast(pickle.dumps((params, state, opt)))
+        parts = train_df.mapInArrow(_local_epoch(cfg, bc, epoch), "n BIGINT, loss DOUBLE, blob BINARY").collect()
+        bc.unpersist()
+        parts = [(r["n"], r["blob"], r["loss"]) for r in parts]
+        params, state, opt = _average([(n, b) for n, b, _ in parts])
+        n = sum(p[0] for p in parts)
+        result.history.append((epoch + 1, "train", n, sum(p[2] for p in parts) / max(n, 1)))
+        if test_df is not None:
+            tn, tl = evaluate(test_df, cfg, params, state)
+            result.history.append((epoch + 1, "test", tn, tl / max(tn, 1)))
+    result.params, result.state = params, state
+    return result
+
+
+def score(df: DataFrame, cfg: TrainConfig, model: Trained, key: str = "key") -> DataFrame:
+    """(key, logits ARRAY<DOUBLE>) for every row of (key, pixels) with the trained network."""
+    from tessera.workers import ship_package
+    spark = df.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(pickle.dumps((model.params, model.state)))
+
+    def run(batches):
+        p, s = pickle.loads(bc.value)
+        from tessera.operators.pca import list_array
+        for b in batches:
+            keys = b.column(key).to_pylist()
+            if not keys:
+                continue
+            x = np.asarray(b.column("pixels").flatten(), dtype=np.float32).reshape(len(keys), cfg.size, cfg.size)
+            outs = []
+            for start in range(0, len(keys), 256):
+                xb = ((x[start:start + 256] - cfg.mean) / cfg.sd).astype(DTYPE)[:, None]
+                out, _, _ = forward(cfg.spec, p, s, xb, False)
+                outs.append(out.astype(np.float64))
+            logits = np.concatenate(outs)
+            yield pa.RecordBatch.from_arrays([b.column(key), list_array(list(logits))], [key, "logits"])
+    fields = {f.name: f for f in df.schema.fields}
+    return df.select(key, "pixels").mapInArrow(
+        run, f"`{key}` {fields[key].dataType.simpleString()}, logits ARRAY<DOUBLE>")
+
+
+def save_model(model: Trained, cfg: TrainConfig) -> bytes:
+    """Serialized weights, state and architecture, for writing to a model table."""
+    buf = io.BytesIO()
+    pickle.dump({"spec": cfg.spec, "params": model.params, "state": model.state}, buf)
+    return buf.getvalue()

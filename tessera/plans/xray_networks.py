@@ -1,0 +1,136 @@
+"""Network jobs on the X-ray images: the linear layer, the small and deep
+convolutional networks (healthy versus unhealthy), the four-class network on
+rebalanced classes, their loss histories and image scoring."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions import logits as lg
+from tessera.operators import images as im
+from tessera.operators import networks as nn
+from tessera.plans import xray
+from tessera.session import materialize
+
+SIZE = xray.SIZE
+# Training settings per network: optimizer, rate, weight decay, epochs, augmentation.
+LINEAR = dict(optimizer="adamw", lr=5e-4, weight_decay=5e-2, epochs=50, augment=None)
+CNN = dict(optimizer="adamw", lr=1e-3, weight_decay=5e-4, epochs=10, augment="nonlinear")
+CNN_DEEP = dict(optimizer="adamw", lr=5e-4, weight_decay=1e-3, epochs=10, augment="nonlinear")
+CNN_MULTICLASS = dict(optimizer="adamw", lr=5e-4, weight_decay=1e-3, epochs=15, augment="nonlinear")
+# Optimizer names compared by the mini-batch training job; the last is not a known
+# optimizer and shows the fallback to SGD.
+OPTIMIZER_TRIALS = ["adamw", "adam", "sgd", "rmsprop"]
+TRIAL_EPOCHS = 5
+
+
+def binary_frames(spark: SparkSession, tables_dir: str, seed: int = xray.SPLIT_SEED):
+    """(train frame, test frame, pixel mean, pixel sd) of non-outlier images, binary truth."""
+    clean = xray.clean_split_images(spark, tables_dir, seed)
+    mean, sd = xray.pixel_moments(clean.filter(F.col("split") == "train"))
+    truth = F.when(F.col("label") == 0, F.lit(0)).otherwise(F.lit(1))
+    rows = clean.withColumn("truth", truth)
+    train = materialize(nn.training_frame(rows.filter(F.col("split") == "train"), "source", "pixels", "truth"))
+    test = materialize(nn.training_frame(rows.filter(F.col("split") == "test"), "source", "pixels", "truth"))
+    return train, test, mean, sd or 1.0
+
+
+def _config(spec, settings, mean, sd, multiclass=False, seed=0) -> nn.TrainConfig:
+    return nn.TrainConfig(spec=spec, epochs=settings["epochs"], lr=settings["lr"],
+                          weight_decay=settings["weight_decay"], optimizer=settings["optimizer"],
+                          batch_size=64, seed=seed, multiclass=multiclass, size=SIZE, mean=mean, sd=sd,
+                          augment=settings["augment"])
+
+
+def train_binary(spark, tables_dir, spec, settings, seed: int = xray.SPLIT_SEED):
+    train, test, mean, sd = binary_frames(spark, tables_dir, seed)
+    cfg = _config(spec, settings, mean, sd)
+    model = nn.train(train, cfg, test)
+    return model, cfg, test
+
+
+def _binary_predictions(model, cfg, test) -> DataFrame:
+    scored = nn.score(test, cfg, model).join(test.select("key", "truth"), "key")
+    z = F.col("logits")[0]
+    return scored.select(F.col("key").alias("source"), "truth",
+                         lg.binary_prediction(z).alias("prediction"), z.alias("score"))
+
+
+def linear_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One linear layer on the 4,096 standardized pixels; test-set decisions."""
+    model, cfg, test = train_binary(spark, tables_dir, nn.linear_spec(SIZE), LINEAR)
+    return _binary_predictions(model, cfg, test)
+
+
+def cnn_binary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-block convolutional network with augmentation; test-set decisions."""
+    model, cfg, test = train_binary(spark, tables_dir, nn.cnn_spec(SIZE, 1, 0.5), CNN)
+    return _binary_predictions(model, cfg, test)
+
+
+def cnn_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three-block network with batch normalisation; test-set decisions."""
+    model, cfg, test = train_binary(spark, tables_dir, nn.deep_cnn_spec(SIZE, 1, 0.65), CNN_DEEP)
+    return _binary_predictions(model, cfg, test)
+
+
+def loss_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-weighted train and test loss per epoch of the linear and small networks."""
+    rows = []
+    for name, spec, settings in (("linear", nn.linear_spec(SIZE), LINEAR),
+                                 ("cnn", nn.cnn_spec(SIZE, 1, 0.5), CNN)):
+        model, _, _ = train_binary(spark, tables_dir, spec, settings)
+        rows += [(name, e, split, n, float(loss)) for e, split, n, loss in model.history]
+    return spark.createDataFrame(rows, "model STRING, epoch INT, split STRING, rows BIGINT, loss DOUBLE")
+
+
+def minibatch_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss history of the linear network under each optimizer name (unknown names use SGD)."""
+    train, test, mean, sd = binary_frames(spark, tables_dir)
+    rows = []
+    for name in OPTIMIZER_TRIALS:
+        settings = dict(LINEAR, optimizer=name, epochs=TRIAL_EPOCHS,
+                        lr=LINEAR["lr"] if nn.optimizer_name(name) != "sgd" else 2e-3)
+        model = nn.train(train, _config(nn.linear_spec(SIZE), settings, mean, sd), test)
+        rows += [(name, nn.optimizer_name(name), e, split, n, float(loss)) for e, split, n, loss in model.history]
+    return spark.createDataFrame(rows, "optimizer STRING, applied STRING, epoch INT, split STRING, "
+                                       "rows BIGINT, loss DOUBLE")
+
+
+def score_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logits of every decoded image from the trained linear network, keyed by its ids."""
+    model, cfg, _ = train_binary(spark, tables_dir, nn.linear_spec(SIZE), LINEAR)
+    imgs = xray.decoded_images(spark, tables_dir).select("source", "file_id", "archive_id", "pixels")
+    scored = nn.score(imgs, cfg, model, key="source")
+    return imgs.select("source", "file_id", "archive_id").join(scored, "source").select(
+        "source", "file_id", "archive_id", F.lit("linear").alias("model"), "logits")
+
+
+def rebalanced_frames(spark: SparkSession, tables_dir: str):
+    """(train items after rebalancing and a second outlier pass, test images, mean, sd)."""
+    clean = xray.clean_split_images(spark, tables_dir)
+    mean, sd = xray.pixel_moments(clean.filter(F.col("split") == "train"))
+    items = xray.rebalanced_training_items(spark, tables_dir)
+    train = items.join(clean.filter(F.col("split") == "train").select("source", "pixels"), "source")
+    train = train.withColumn("pixel_sum", im.pixel_sum(F.col("pixels")))
+    st = train.agg(F.avg("pixel_sum").alias("m"), F.stddev_pop("pixel_sum").alias("s")).first()
+    if st["s"]:
+        train = train.filter(F.abs((F.col("pixel_sum") - F.lit(st["m"])) / F.lit(st["s"])) <= xray.OUTLIER_SIGMAS)
+    train = train.withColumn("item", F.concat(F.col("source"), F.lit("#"), F.col("copy_no").cast("string")))
+    train_f = materialize(nn.training_frame(train, "item", "pixels", "label"))
+    test_f = materialize(nn.training_frame(clean.filter(F.col("split") == "test"), "source", "pixels", "label"))
+    return train_f, test_f, mean, sd or 1.0
+
+
+def cnn_multiclass(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-class network on rebalanced classes; test-set class and its probability."""
+    train, test, mean, sd = rebalanced_frames(spark, tables_dir)
+    cfg = _config(nn.cnn_spec(SIZE, 4, 0.5), CNN_MULTICLASS, mean, sd, multiclass=True)
+    model = nn.train(train, cfg)
+    scored = nn.score(test, cfg, model).join(test.select("key", "truth"), "key")
+    probs = lg.softmax(F.col("logits"))
+    pred = lg.argmax(F.col("logits"))
+    return scored.select(F.col("key").alias("source"), "truth", pred.alias("prediction"),
+                         F.element_at(probs, pred + 1).alias("score"))
