@@ -76,10 +76,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files under ``path`` as a stream with the declared schema of ``name``."""
+def read_stream(spark: SparkSession, folder: str, name: str,
+                max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Read the Parquet files arriving in ``folder`` as a stream with the schema of ``name``.
+
+    ``glob`` keeps only matching file names (for a folder shared by tables).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return reader.parquet(folder)
