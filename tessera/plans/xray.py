@@ -74,10 +74,20 @@ def decoded_entries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return materialize(label_decoded(spark, tables_dir, decoded)), members
 
 
+_DECODED: dict = {}
+
+
 def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readable, labelled images (with ``digest``), materialized for reuse."""
-    decoded, _ = decoded_entries(spark, tables_dir)
-    return decoded.filter(F.col("reason").isNull()).select(*IMAGE_COLUMNS, "digest")
+    """Readable, labelled images (with ``digest``), materialized for reuse.
+
+    Decoding is the costliest step of every image job, so its checkpointed
+    result is kept for the rest of the application, per tables folder.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _DECODED:
+        decoded, _ = decoded_entries(spark, tables_dir)
+        _DECODED[key] = decoded.filter(F.col("reason").isNull()).select(*IMAGE_COLUMNS, "digest")
+    return _DECODED[key]
 
 
 def ingest_xray_images(spark: SparkSession, tables_dir: str) -> DataFrame:
