@@ -137,11 +137,10 @@ def forward(spec, params, state, x, train: bool, rng=None, momentum: float = 0.1
             x = np.maximum(x, 0)
         elif kind == "pool":
             n, c, h, w = x.shape
-            r = x.reshape(n, c, h // 2, 2, w // 2, 2)
-            out = r.max(axis=(3, 5))
-            mask = r == out[:, :, :, None, :, None]
-            caches.append(mask)
-            x = out
+            r = x.reshape(n, c, h // 2, 2, w // 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h // 2, w // 2, 4)
+            arg = r.argmax(axis=4)
+            caches.append((arg, x.shape))
+            x = np.take_along_axis(r, arg[..., None], axis=4)[..., 0]
         elif kind == "dropout":
             p = layer[1]
             if train and p > 0:
@@ -162,7 +161,8 @@ def forward(spec, params, state, x, train: bool, rng=None, momentum: float = 0.1
 
 def backward(spec, params, caches, dout):
     grads = {}
-    for layer, cache in zip(reversed(spec), reversed(caches)):
+    first = 0
+    for i, layer, cache in zip(range(len(spec) - 1, -1, -1), reversed(spec), reversed(caches)):
         kind = layer[0]
         if kind == "linear":
             name = layer[1]
@@ -175,11 +175,11 @@ def backward(spec, params, caches, dout):
             if cache is not None:
                 dout = dout * cache
         elif kind == "pool":
-            mask = cache
-            n, c, h2, _, w2, _ = mask.shape
-            d = dout[:, :, :, None, :, None] * mask
-            d = d / np.maximum(mask.sum(axis=(3, 5), keepdims=True), 1)
-            dout = d.reshape(n, c, h2 * 2, w2 * 2)
+            arg, shape = cache
+            n, c, h, w = shape
+            d = np.zeros((n, c, h // 2, w // 2, 4), dtype=dout.dtype)
+            np.put_along_axis(d, arg[..., None], dout[..., None], axis=4)
+            dout = d.reshape(n, c, h // 2, w // 2, 2, 2).transpose(0, 1, 2, 4, 3, 5).reshape(n, c, h, w)
         elif kind == "relu":
             dout = dout * cache
         elif kind == "bn":
@@ -201,6 +201,8 @@ def backward(spec, params, caches, dout):
             d2 = dout.transpose(0, 2, 3, 1).reshape(-1, cout)
             grads[name + ".w"] = (d2.T @ cols).reshape(wt.shape)
             grads[name + ".b"] = d2.sum(axis=0)
+            if i == first:
+                break
             dout = _col2im(d2 @ wt.reshape(cout, -1), shape)
     return grads
 
