@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tessera.plans import posts, engagement
+from tessera.plans import engagement_sql as eq
 from tessera.plans import posts_sql as q
 from tests.oracle import assert_same_rows, duck_query
 
@@ -38,3 +39,23 @@ def test_matches_reference_sql(spark, data_root, scale, job, sql, keys):
     got = job(spark, tables).toPandas()
     want = duck_query(tables, sql)
     assert_same_rows(got, want, keys, rtol=1e-6)
+
+
+REGRESSION_CASES = [
+    (engagement.post_engagement_regression, eq.POST_ENGAGEMENT_REGRESSION_SQL, ["model"]),
+    (engagement.compare_regressions, eq.COMPARE_REGRESSIONS_SQL, ["seed", "model"]),
+    (engagement.regression_predictions, eq.REGRESSION_PREDICTIONS_SQL, ["post_id", "model"]),
+    (engagement.univariate_fits, eq.UNIVARIATE_FITS_SQL, ["feature"]),
+    (engagement.multilinear_fit, eq.MULTILINEAR_FIT_SQL, ["term"]),
+    (engagement.bilinear_fit, eq.BILINEAR_FIT_SQL, ["term"]),
+    (engagement.threshold_accuracy, eq.THRESHOLD_ACCURACY_SQL, ["model", "threshold"]),
+    (engagement.regression_quantile_report, eq.REGRESSION_QUANTILE_REPORT_SQL, ["model", "bin", "variable"]),
+]
+
+
+@pytest.mark.parametrize("job,sql,keys", REGRESSION_CASES, ids=[c[0].__name__ for c in REGRESSION_CASES])
+def test_regressions_match_row_wise_descent(spark, data_root, job, sql, keys):
+    tables = os.path.join(data_root, "sf0.01")
+    got = job(spark, tables).toPandas()
+    want = duck_query(tables, sql)
+    assert_same_rows(got, want, keys, rtol=1e-6, atol=1e-6)
