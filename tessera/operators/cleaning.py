@@ -12,15 +12,16 @@ from tessera.session import materialize
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``.
 
-    A single hash aggregation (map-side partial max, then one shuffle on the
-    key) replaces a sort-based window, so a key with many exports never has
-    to be sorted in one task. Exact repeats collapse for free.
+    Rows that share (key, order) must be copies of each other (exports of the
+    same post at the same time are). Each column is taken with
+    ``max_by(column, order)``: a hash aggregation with map-side partial
+    results and one shuffle on the key, so a key with many exports is never
+    sorted in one task and exact repeats collapse for free.
     """
     others = [c for c in df.columns if c not in (key, order_col)]
-    packed = F.struct(F.col(order_col), *[F.col(c) for c in others])
-    latest = df.groupBy(key).agg(F.max(packed).alias("_latest"))
-    return latest.select(*[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c)
-                           for c in df.columns])
+    latest = df.groupBy(key).agg(F.max(order_col).alias(order_col),
+                                 *[F.max_by(c, order_col).alias(c) for c in others])
+    return latest.select(*df.columns)
 
 
 def first_failure(checks: list[tuple[str, Column]]) -> tuple[Column, Column]:
