@@ -76,3 +76,19 @@ def test_xray_stream_matches_batch_ingest(spark, data_root):
     got = sxray.ingested_images(spark, work).toPandas()
     want = xray.ingest_xray_images(spark, tables).filter(F.col("file_id").isNotNull()).toPandas()
     assert_same_rows(got, want, ["source"])
+
+
+def test_posts_upsert_replayed_batch_changes_nothing(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    raw = read_table(spark, tables, "posts")
+    folder = tempfile.mkdtemp(prefix="run-")
+    work = os.path.join(folder, "work")
+    merge = sposts._merge(spark, os.path.join(work, "state"), 8)
+    halves = raw.randomSplit([0.5, 0.5], seed=1)
+    merge(halves[0], 0)
+    merge(halves[1], 1)
+    before = sposts.upserted_posts(spark, work).toPandas()
+    merge(halves[1], 1)
+    after = sposts.upserted_posts(spark, work).toPandas()
+    assert_same_rows(after, before, ["post_id"])
+    assert_same_rows(after, posts.ingest_posts(spark, tables).toPandas(), ["post_id"])
