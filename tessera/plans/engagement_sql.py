@@ -162,3 +162,70 @@ SELECT qs.model, qs.bin, qs.variable, rows, q1, median, q3,
   count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM qs JOIN l USING (model, bin, variable)
 GROUP BY qs.model, qs.bin, qs.variable, rows, q1, median, q3"""
+
+_FEATS_Z = ", ".join(f"z_{f}" for f in FEATURES)
+
+LEARNING_RATE_SWEEP_SQL = f"""{PREFIX}, {_seeded_rows("[42]")},
+ul AS (SELECT seed, split, feature, x, z_total_interactions AS y FROM z
+       UNPIVOT (x FOR feature IN ({_FEATS_Z}))),
+rates AS (SELECT unnest([0.05, 0.1, 0.2, 0.5])::DOUBLE AS rate),
+sweep(feature, rate, i, w, b) AS (
+  SELECT DISTINCT feature, rate, 0, 1.0::DOUBLE, 1.0::DOUBLE FROM ul, rates
+  UNION ALL
+  SELECT g.feature, g.rate, g.i + 1,
+         g.w - g.rate * avg(2 * (g.w * l.x + g.b - l.y) * l.x),
+         g.b - g.rate * avg(2 * (g.w * l.x + g.b - l.y))
+  FROM sweep g JOIN ul l ON l.feature = g.feature AND l.split = 'train'
+  WHERE g.i < 300 GROUP BY g.feature, g.rate, g.i, g.w, g.b)
+SELECT substr(feature, 3) AS feature, rate,
+       (SELECT pow(s_total_interactions, 2) FROM st) * avg(pow(w * x + b - y, 2)) AS train_mse
+FROM sweep JOIN ul USING (feature) WHERE i = 300 AND split = 'train' GROUP BY feature, rate"""
+
+COEFFICIENT_STABILITY_SQL = f"""{PREFIX}, {_seeded_rows("[42]")},
+st2 AS (SELECT split, {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in COLS)}
+        FROM rows GROUP BY split),
+z2 AS (SELECT rows.split, {", ".join(f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0 END AS z_{c}" for c in COLS)}
+       FROM rows JOIN st2 USING (split)),
+multi2(split, i, w) AS (
+  SELECT DISTINCT split, 0, [1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0]::DOUBLE[] FROM z2
+  UNION ALL
+  SELECT m.split, m.i + 1, [{", ".join(
+      f"m.w[{j + 1}] - 0.1 * avg(2 * (list_dot_product(m.w, [1.0, {_FEATS_Z}]) - z2.z_total_interactions)"
+      f" * ([1.0, {_FEATS_Z}])[{j + 1}])" for j in range(8))}]
+  FROM multi2 m JOIN z2 ON z2.split = m.split
+  WHERE m.i < 300 GROUP BY m.split, m.i, m.w),
+coef AS (
+  SELECT m.split, {", ".join(f"m.w[{j + 2}] * s_total_interactions / s_{f} AS {f}" for j, f in enumerate(FEATURES))},
+         m_total_interactions + s_total_interactions * m.w[1]
+           - {" - ".join(f"m.w[{j + 2}] * s_total_interactions / s_{f} * m_{f}" for j, f in enumerate(FEATURES))} AS intercept
+  FROM multi2 m JOIN st2 USING (split) WHERE m.i = 300),
+l AS (SELECT * FROM coef UNPIVOT (c FOR term IN (intercept, {", ".join(FEATURES)})))
+SELECT a.term, a.c AS train_coefficient, b.c AS test_coefficient, b.c - a.c AS difference
+FROM l a JOIN l b ON a.term = b.term AND a.split = 'train' AND b.split = 'test'"""
+
+
+def _fmt(x: str) -> str:
+    return f"CASE WHEN round({x}, 4) = 0 THEN '0.0000' ELSE printf('%.4f', round({x}, 4)) END"
+
+
+REGRESSION_EQUATIONS_SQL = f"""{PREFIX}, {_seeded_rows("[42]")}, {_gd_ctes()},
+u AS (SELECT w * s_total_interactions / s_page_total_likes AS slope,
+             m_total_interactions + s_total_interactions * b
+               - w * s_total_interactions / s_page_total_likes * m_page_total_likes AS intercept
+      FROM uni_f, st WHERE feature = 'z_page_total_likes'),
+mc AS (SELECT {", ".join(f"w[{j + 2}] * s_total_interactions / s_{f} AS {f}" for j, f in enumerate(FEATURES))},
+              m_total_interactions + s_total_interactions * w[1]
+                - {" - ".join(f"w[{j + 2}] * s_total_interactions / s_{f} * m_{f}" for j, f in enumerate(FEATURES))} AS intercept
+       FROM multi_f, st),
+t AS (SELECT p1 * p3 AS t1, p1 * p4 AS t2, p2 * p3 AS t3, p2 * p4 AS t4,
+             m_category AS ma, s_category AS sa, m_paid AS mb, s_paid AS sb,
+             m_total_interactions AS my, s_total_interactions AS sy FROM bil_f, st),
+bc AS (SELECT sy * t1 / (sa * sb) AS ab, sy * (-t1 * mb / (sa * sb) + t2 / sa) AS a,
+              sy * (-t1 * ma / (sa * sb) + t3 / sb) AS b,
+              my + sy * (t1 * ma * mb / (sa * sb) - t2 * ma / sa - t3 * mb / sb + t4) AS c FROM t)
+SELECT 'univariate' AS model, 'y_pred = ' || {_fmt("slope")} || '*page_total_likes + ' || {_fmt("intercept")} AS equation FROM u
+UNION ALL
+SELECT 'multilinear', 'y_pred = ' || {" || ' + ' || ".join(f"{_fmt(f)} || '*{f}'" for f in FEATURES)} || ' + ' || {_fmt("intercept")} FROM mc
+UNION ALL
+SELECT 'bilinear', 'y_pred = ' || {_fmt("ab")} || '*category*paid + ' || {_fmt("a")} || '*category + '
+       || {_fmt("b")} || '*paid + ' || {_fmt("c")} FROM bc"""

@@ -185,3 +185,18 @@ def interaction_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_target_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20 x 20 bin counts of each feature against interactions."""
     return profile.binned_2d(ingest_posts(spark, tables_dir), FEATURES, TARGET, 20)
+
+
+def page_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: clean posts, paid posts, and mean, sample deviation and maximum of interactions.
+
+    One grouped aggregation; partial aggregates are combined map-side, so a
+    page holding a large share of all posts costs one partial row per task,
+    not one task holding all its rows.
+    """
+    clean = ingest_posts(spark, tables_dir)
+    y = F.col(TARGET).cast("double")
+    return clean.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.col("paid") == 1.0).alias("paid_posts"),
+        F.avg(y).alias("mean_interactions"), F.stddev_samp(y).alias("stddev_interactions"),
+        F.max(TARGET).alias("max_interactions"))

@@ -268,3 +268,10 @@ staged AS (
 l AS ({MODEL_LONG.format(k="stage,", src="staged")})
 SELECT stage, col AS "column", count(*) AS rows, avg(v) AS mean, stddev_samp(v) AS stddev
 FROM l GROUP BY stage, col"""
+
+PAGE_ENGAGEMENT_SUMMARY_SQL = f"""WITH {CLEAN_POSTS_CTE}
+SELECT page_id, count(*) AS posts, count(*) FILTER (WHERE paid = 1.0) AS paid_posts,
+       avg(total_interactions::DOUBLE) AS mean_interactions,
+       stddev_samp(total_interactions::DOUBLE) AS stddev_interactions,
+       max(total_interactions) AS max_interactions
+FROM clean GROUP BY page_id"""

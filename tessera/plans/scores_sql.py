@@ -156,3 +156,12 @@ MULTICLASS_PER_CLASS_SQL = f"""WITH {JUDGED_CTE}
 SELECT seed, split, label, count(*) AS rows, count(*) FILTER (WHERE prediction = label) AS correct,
        (count(*) FILTER (WHERE prediction = label)) / count(*) AS accuracy
 FROM judged WHERE model = 'cnn_multiclass' GROUP BY ALL"""
+
+SPLIT_LEAKAGE_SQL = """WITH u AS (SELECT DISTINCT file_id, seed, split FROM (SELECT DISTINCT * FROM image_logits)),
+f AS (SELECT file_id, split_part(path, '/', 1) AS folder, sha256(content) AS digest FROM xray_files),
+p AS (SELECT u.*, f.folder, f.digest FROM u JOIN f USING (file_id)),
+tr AS (SELECT seed, digest, min(file_id) AS train_file_id FROM p WHERE split = 'train' GROUP BY seed, digest)
+SELECT te.seed, te.file_id AS test_file_id, tr.train_file_id, te.folder = trf.folder AS same_class
+FROM p te JOIN tr ON tr.seed = te.seed AND tr.digest = te.digest
+JOIN f trf ON trf.file_id = tr.train_file_id
+WHERE te.split = 'test'"""

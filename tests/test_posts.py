@@ -26,6 +26,7 @@ CASES = [
     (posts.interaction_histogram, q.INTERACTION_HISTOGRAM_SQL, ["column", "bin"]),
     (posts.interaction_density, q.INTERACTION_DENSITY_SQL, ["index"]),
     (posts.feature_target_bins, q.FEATURE_TARGET_BINS_SQL, ["feature", "x_bin", "y_bin"]),
+    (posts.page_engagement_summary, q.PAGE_ENGAGEMENT_SUMMARY_SQL, ["page_id"]),
     (engagement.repeated_holdout_splits, q.REPEATED_HOLDOUT_SQL, ["post_id", "seed"]),
     (engagement.standardize_post_features, q.STANDARDIZED_POST_FEATURES_SQL, ["post_id", "column"]),
     (engagement.cleaning_stage_summary, q.CLEANING_STAGE_SUMMARY_SQL, ["stage", "column"]),
@@ -50,6 +51,9 @@ REGRESSION_CASES = [
     (engagement.bilinear_fit, eq.BILINEAR_FIT_SQL, ["term"]),
     (engagement.threshold_accuracy, eq.THRESHOLD_ACCURACY_SQL, ["model", "threshold"]),
     (engagement.regression_quantile_report, eq.REGRESSION_QUANTILE_REPORT_SQL, ["model", "bin", "variable"]),
+    (engagement.learning_rate_sweep, eq.LEARNING_RATE_SWEEP_SQL, ["feature", "rate"]),
+    (engagement.coefficient_stability, eq.COEFFICIENT_STABILITY_SQL, ["term"]),
+    (engagement.regression_equations, eq.REGRESSION_EQUATIONS_SQL, ["model"]),
 ]
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tessera.plans import scores
+from tessera.plans import scores, xray
 from tessera.plans import scores_sql as q
 from tests.oracle import assert_same_rows, duck_query
 
@@ -26,6 +26,7 @@ CASES = [
     (scores.error_examples, q.ERROR_EXAMPLES_SQL, ["seed", "label", "predicted"]),
     (scores.preview_predictions, q.PREVIEW_PREDICTIONS_SQL, ["model", "seed", "file_id"]),
     (scores.multiclass_per_class_accuracy, q.MULTICLASS_PER_CLASS_SQL, ["seed", "split", "label"]),
+    (xray.split_leakage_check, q.SPLIT_LEAKAGE_SQL, ["seed", "test_file_id"]),
 ]
 
 
