@@ -177,3 +177,14 @@ def upscale_images(df: DataFrame, width: int, height: int, factor: int = 4) -> D
     fields = [f for f in df.schema.fields if f.name != "pixels"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", pixels ARRAY<INT>"
     return df.mapInArrow(_upscale_batches(width, height, factor), schema)
+
+
+def to_unit(pixels: Column) -> Column:
+    """8-bit grey levels to [0, 1]."""
+    return F.transform(pixels, lambda p: p.cast("double") / F.lit(255.0))
+
+
+def from_unit(values: Column) -> Column:
+    """[0, 1] values back to 8-bit grey levels, clamped and rounded."""
+    return F.transform(values, lambda v: F.least(F.greatest(F.round(v * 255.0), F.lit(0.0)),
+                                                 F.lit(255.0)).cast("int"))

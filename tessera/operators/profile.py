@@ -218,3 +218,14 @@ def box_stats(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame
                   F.max(F.when(inside, x)).alias("whisker_high"),
                   F.count_if(~inside).alias("outliers")))
     return quart.join(whisk, group_cols)
+
+
+def count_where(df: DataFrame, predicates: dict) -> DataFrame:
+    """One row with the number of rows meeting each named predicate (one pass)."""
+    return df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in predicates.items()])
+
+
+def melt(df: DataFrame, id_vars: list[str], value_vars: list[str], var_name: str = "variable",
+         value_name: str = "value") -> DataFrame:
+    """Wide to long: one row per input row and value column; NULL values are kept."""
+    return df.unpivot(id_vars, value_vars, var_name, value_name)

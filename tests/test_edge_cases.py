@@ -94,3 +94,20 @@ def test_softmax_is_finite_and_ties_go_to_the_first(spark):
                   lg.cross_entropy(F.col("logits"), F.lit(1)).alias("ce")).first()
     assert abs(sum(r["p"]) - 1) < 1e-12 and r["a"] == 0
     assert math.isfinite(r["ce"]) and abs(r["ce"] - (1000 + math.log(2) + 1000)) < 1e-6
+
+
+def test_count_where_and_melt(spark):
+    df = spark.createDataFrame([(1, 5, None), (2, 7, 1.0), (3, None, 0.0)], "id INT, a INT, b DOUBLE")
+    counts = profile.count_where(df, {"a_big": F.col("a") > 6, "b_zero": F.col("b") == 0}).first()
+    assert (counts["a_big"], counts["b_zero"]) == (1, 1)
+    long = profile.melt(df, ["id"], ["a", "b"]).collect()
+    assert len(long) == 6 and sum(r["value"] is None for r in long) == 2
+
+
+def test_unit_rescale_round_trip(spark):
+    from tessera.operators import images as im
+    df = spark.createDataFrame([([0, 1, 128, 255],)], "pixels ARRAY<INT>")
+    back = df.select(im.from_unit(im.to_unit(F.col("pixels"))).alias("p")).first()["p"]
+    assert back == [0, 1, 128, 255]
+    clamped = spark.createDataFrame([([-0.5, 1.5],)], "v ARRAY<DOUBLE>").select(im.from_unit(F.col("v")).alias("p"))
+    assert clamped.first()["p"] == [0, 255]
