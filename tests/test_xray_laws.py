@@ -76,3 +76,39 @@ def test_pca_spectrum_and_cutoffs(spark, tables):
     scores = xray_models.pca_scores(spark, tables).toPandas()
     tr = np.stack(scores[scores.split == "train"].scores.to_numpy())
     assert tr.shape[1] == cut[0.9] and np.allclose(tr.mean(axis=0), 0, atol=1e-6)
+
+
+def test_knn_jobs_agree_with_brute_force_on_scores(spark, tables):
+    scores = xray_models.pca_scores(spark, tables).toPandas()
+    tr = scores[scores.split == "train"].sort_values("source")
+    te = scores[scores.split == "test"]
+    x = np.stack(tr.scores.to_numpy())
+    y = (tr.label.to_numpy() != 0).astype(int)
+    keys = tr.source.tolist()
+    want = {}
+    for _, r in te.iterrows():
+        d = ((x - np.array(r.scores)) ** 2).sum(axis=1)
+        idx = sorted(range(len(d)), key=lambda i: (d[i], keys[i]))[:5]
+        want[r.source] = int(y[idx].sum() >= 3)
+    exact = {r["source"]: r["prediction"] for r in xray_models.knn_classify(spark, tables).collect()}
+    approx = {r["source"]: r["prediction"] for r in xray_models.approx_knn_classify(spark, tables).collect()}
+    assert np.mean([exact[k] == v for k, v in want.items()]) >= 0.99
+    assert np.mean([approx[k] == exact[k] for k in exact]) >= 0.95
+
+
+def test_approximate_quantiles_within_rank_error(spark, data_root):
+    from tessera.plans import posts
+    tables = os.path.join(data_root, "sf0.01")
+    got = posts.approx_interaction_quantiles(spark, tables).toPandas()
+    clean = posts.ingest_posts(spark, tables).toPandas()
+    for col, part in got.groupby("column"):
+        vals = np.sort(clean[col].dropna().to_numpy())
+        n = len(vals)
+        prev = -np.inf
+        for _, r in part.sort_values("q").iterrows():
+            lo = np.searchsorted(vals, r.value, side="left") + 1
+            hi = np.searchsorted(vals, r.value, side="right")
+            target = np.ceil(r.q * n)
+            assert lo <= hi and min(abs(lo - target), abs(hi - target)) <= 0.001 * n or lo <= target <= hi
+            assert r.value >= prev
+            prev = r.value
