@@ -112,3 +112,31 @@ def test_approximate_quantiles_within_rank_error(spark, data_root):
             assert lo <= hi and min(abs(lo - target), abs(hi - target)) <= 0.001 * n or lo <= target <= hi
             assert r.value >= prev
             prev = r.value
+
+
+def test_nonlinear_augmentation_is_seeded_and_leaves_test_images(spark, tables):
+    first = {r["source"]: r for r in xray.augment_images_nonlinear(spark, tables).collect()}
+    again = {r["source"]: r["pixels"] for r in xray.augment_images_nonlinear(spark, tables).collect()}
+    base = {r["source"]: r["pixels"] for r in xray.ingest_xray_images(spark, tables).select("source", "pixels").collect()}
+    changed = 0
+    for src, r in first.items():
+        assert len(r["pixels"]) == 4096 and r["pixels"] == again[src]
+        if r["split"] == "test":
+            assert r["pixels"] == base[src] and r["angle"] is None
+        else:
+            assert -10 <= r["angle"] <= 10 and -10 <= r["rotation"] <= 10 and 0.9 <= r["scale"] <= 1.1
+            assert abs(r["tx"]) <= 6.4 and abs(r["ty"]) <= 6.4
+            changed += r["pixels"] != base[src]
+    assert changed > 0
+
+
+def test_upscale_gives_one_enlarged_image_per_class(spark, tables):
+    rows = xray.image_upscale(spark, tables).collect()
+    labels = {r["label"] for r in xray.image_train_test_split(spark, tables).filter(F.col("split") == "test").collect()}
+    assert {r["label"] for r in rows} == labels and len(rows) == len(labels)
+    base = {r["source"]: r["pixels"] for r in xray.ingest_xray_images(spark, tables).select("source", "pixels").collect()}
+    for r in rows:
+        img = np.array(r["pixels"]).reshape(256, 256)
+        src = np.array(base[r["source"]]).reshape(64, 64)
+        assert (r["height"], r["width"]) == (256, 256)
+        assert abs(int(img[0, 0]) - int(src[0, 0])) <= 1 and abs(int(img[-1, -1]) - int(src[-1, -1])) <= 1
