@@ -1,0 +1,62 @@
+"""Network training: optimizers, parameter counts and the data-parallel epoch."""
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from tessera.operators import networks as nn
+
+
+def test_parameter_counts():
+    assert nn.parameter_count(nn.linear_spec(64)) == 4097
+    assert nn.parameter_count(nn.cnn_spec(64)) == 35201
+    assert nn.parameter_count(nn.deep_cnn_spec(64)) == 2190785
+    assert nn.parameter_count(nn.cnn_spec(64, 4)) == 84356
+
+
+def test_unknown_optimizer_falls_back_to_sgd():
+    assert nn.optimizer_name("AdamW") == "adamw" and nn.optimizer_name("rmsprop") == "sgd"
+    p = {"w": np.array([1.0], np.float32)}
+    g = {"w": np.array([0.5], np.float32)}
+    nn.step(p, g, {}, "rmsprop", 0.1, 0.0)
+    assert np.allclose(p["w"], [0.95])
+
+
+def test_adamw_decouples_decay_and_adam_adds_it():
+    g = {"w": np.array([0.0], np.float32)}
+    pw = {"w": np.array([2.0], np.float32)}
+    nn.step(pw, g, {}, "adamw", 0.1, 0.5)
+    assert np.allclose(pw["w"], [2.0 * (1 - 0.1 * 0.5)])
+    pa = {"w": np.array([2.0], np.float32)}
+    nn.step(pa, g, {}, "adam", 0.1, 0.5)
+    # Adam sees gradient 0 + 0.5 * 2 = 1; its first bias-corrected step is lr * sign
+    assert np.allclose(pa["w"], [2.0 - 0.1], atol=1e-6)
+
+
+def test_one_partition_training_equals_sequential_minibatches(spark):
+    rng = np.random.default_rng(3)
+    n, size = 150, 8
+    x = rng.integers(0, 256, size=(n, size * size))
+    y = (x[:, :32].mean(axis=1) > x[:, 32:].mean(axis=1)).astype(int)
+    rows = [(f"k{i:03d}", [int(v) for v in x[i]], int(y[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "key STRING, pixels ARRAY<INT>, truth INT").repartition(1)
+    cfg = nn.TrainConfig(spec=nn.linear_spec(size), epochs=2, lr=1e-2, weight_decay=1e-3, optimizer="adamw",
+                         batch_size=64, seed=0, size=size, mean=128.0, sd=64.0)
+    trained = nn.train(df, cfg)
+    params, state = nn.init_params(cfg.spec, cfg.seed)
+    opt = {}
+    keys = [r[0] for r in rows]
+    for epoch in range(2):
+        order = sorted(range(n), key=lambda i: (nn._u(0, epoch, "order", keys[i]), keys[i]))
+        for start in range(0, n, 64):
+            idx = order[start:start + 64]
+            xb = ((x[idx] - 128.0) / 64.0).astype(np.float32).reshape(-1, 1, size, size)
+            out, caches, state = nn.forward(cfg.spec, params, state, xb, True, np.random.default_rng(0))
+            _, d = nn.loss_and_grad(out, y[idx], False)
+            nn.step(params, nn.backward(cfg.spec, params, caches, d.astype(np.float32)), opt, "adamw", 1e-2, 1e-3)
+    for k in params:
+        assert np.allclose(trained.params[k], params[k], atol=1e-5)
+    assert [h[1] for h in trained.history] == ["train", "train"]
+    assert all(h[2] == n for h in trained.history)
+    assert trained.history[-1][3] < trained.history[0][3]
+    scored = nn.score(df, cfg, trained).select(F.size("logits").alias("k")).distinct().collect()
+    assert [r["k"] for r in scored] == [1]
