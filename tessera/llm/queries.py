@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chunked_bpe, packing, sharding, token_files, topk
+from tessera.llm import chunked_bpe, near_dedup, packing, quality, sharding, token_files, topk, toxicity
+from tessera.llm.labelled import held_out
 from tessera.llm.workspace import Workspace
 from tessera.sources.tables import table_path
 
+QUALITY_LIMIT = 0.7
+"""Documents that score less are rejected."""
+TOXICITY_LIMIT = 0.3
+"""Documents that score this much or more are rejected."""
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -36,6 +42,29 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out quarter."""
+    docs = _read(spark, tables_dir, "documents")
+    model = quality.train(docs, _read(spark, tables_dir, "labels"))
+    scored = quality.with_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= QUALITY_LIMIT).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from labels outside the held-out quarter."""
+    docs = _read(spark, tables_dir, "documents")
+    network = toxicity.train(docs, _read(spark, tables_dir, "labels"))
+    scored = toxicity.with_toxicity(docs.select("doc_id", "text"), network)
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity_score").alias("score"),
+                         (F.col("toxicity_score") >= TOXICITY_LIMIT).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near-duplicates of every document, over 4-word shingles at 80 % similarity."""
+    return near_dedup.near_duplicates(_read(spark, tables_dir, "documents"), width=4, percent=80)
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     coded = chunked_bpe.encode_and_decode(_read(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))

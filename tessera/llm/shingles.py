@@ -39,11 +39,11 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, number of words of every text) for texts lying in ``data``.
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, ...]:
+    """(bytes with a space behind every text, word starts, word ends, words per text).
 
-    ``offsets`` has one more entry than there are texts. A word's hash is the
-    difference of two prefix sums of a polynomial, scaled back to position 0.
+    ``offsets`` has one more entry than there are texts; ``breaks`` marks the bytes
+    between words.
     """
     texts = len(offsets) - 1
     # a space behind every text keeps a word from running into the next text
@@ -51,15 +51,26 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     padded = np.full(size, 32, dtype=np.uint8)
     lengths = np.diff(offsets)
     padded[np.arange(len(data)) + np.repeat(np.arange(texts), lengths)] = data
-    word = ~_SPACE[padded]
+    word = ~breaks[padded]
     edge = np.flatnonzero(np.diff(np.concatenate([[False], word])))
     starts, ends = edge[0::2], edge[1::2]
+    owner = np.searchsorted(offsets[1:] + np.arange(1, texts + 1), starts, side="right")
+    return padded, starts, ends, np.bincount(owner, minlength=texts)
+
+
+def hash_spans(padded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every span: the difference of two prefix sums of a polynomial, scaled back to position 0."""
+    size = len(padded)
     up, down = _powers(size + 1)
     terms = _CODES[padded] * up[:size]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
-    hashes = mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    owner = np.searchsorted(offsets[1:] + np.arange(1, texts + 1), starts, side="right")
-    return hashes, np.bincount(owner, minlength=texts)
+    return mix64((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word, number of words of every text) for texts lying in ``data``."""
+    padded, starts, ends, counts = word_spans(data, offsets)
+    return hash_spans(padded, starts, ends), counts
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,10 +21,12 @@ class Workspace:
         self.spark = spark
         self.root = f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._made: dict[str, str] = {}
+        self._count = 0
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as stage ``name`` and return the written table."""
-        path = f"{self.root}/{name}-{len(self._made)}"
+        path = f"{self.root}/{name}-{self._count}"
+        self._count += 1
         df.write.option("compression", "zstd").parquet(path)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
