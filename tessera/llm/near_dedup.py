@@ -33,6 +33,8 @@ BANDS, ROWS = 32, 4
 MANTISSA = 10
 _FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 500
+FILTER_BITS = 2 ** 24
+"""Size of the bitmap that tells which documents' texts are read again."""
 
 
 def sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -54,8 +56,8 @@ def estimate(equal: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """Per row: set_key (hash of the whole set), n_shingles, and its sketch or its shingles."""
+def _with_sets(docs: DataFrame, width: int, payload: str) -> DataFrame:
+    """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles."""
 
     def run(batches):
         for batch in batches:
@@ -63,26 +65,48 @@ def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
                 part = batch.slice(i, _SLICE)
                 values, offsets = shingle_sets(*buffers(part.column("text")), width)
                 sets = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                more = sets if with_shingles else [row.tobytes() for row in sketches(values, offsets)]
+                more = sets if payload == "shingles" else [row.tobytes() for row in sketches(values, offsets)]
                 yield pa.record_batch(
                     [*(part.column(c) for c in kept), pa.array([hashlib.md5(s).digest() for s in sets], pa.binary()),
                      pa.array(np.diff(offsets)), pa.array(more, pa.binary())],
-                    names=[*kept, "set_key", "n_shingles", "payload"])
+                    names=[*kept, "set_key", "n_shingles", payload])
 
     kept = [c for c in docs.columns if c != "text"]
     schema = docs.select(*kept, F.lit(b"").alias("set_key"), F.lit(0).cast("long").alias("n_shingles"),
-                         F.lit(b"").alias("payload")).schema
+                         F.lit(b"").alias(payload)).schema
     return docs.mapInArrow(run, schema)
 
 
+def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id may be in ``wanted``: all that are, and few others.
+
+    The test is a bitmap of hashed ids, whose size is fixed, so texts that no one
+    asks for are never shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = (wanted.select(place.alias("bit")).groupBy(F.shiftright("bit", 5).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 31 as int)))").alias("bits")).toPandas())
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    bitmap[words.word.to_numpy()] = words.bits.to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches):
+        for batch in batches:
+            bit = batch.column("bit").to_numpy()
+            hit = shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & np.uint32(1)
+            yield batch.filter(pa.array(hit.astype(bool))).drop_columns("bit")
+
+    return docs.withColumn("bit", place).mapInArrow(pick, docs.schema)
+
+
 def _links(percent: int):
     """Compare the two blocks of a group and return links that join its classes as far as they are similar."""
 
     def run(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["block", "set_key"], kind="stable")
-        sets = [np.frombuffer(s, np.uint64) for s in rows.payload]
+        rows = rows.sort_values(["block", "doc_id"], kind="stable")
+        sets = [np.frombuffer(s, np.uint64) for s in rows.shingles]
         registers = np.stack([np.frombuffer(s, np.uint16) for s in rows.sketch])
-        sizes, block, keys = np.array([len(s) for s in sets]), rows.block.to_numpy(), rows.set_key.to_numpy()
+        sizes, block, keys = np.array([len(s) for s in sets]), rows.block.to_numpy(), rows.doc_id.to_numpy()
         flat = np.unique(np.concatenate(sets), return_inverse=True)[1]
         starts = np.cumsum(sizes) - sizes
         mark = np.zeros(flat.max() + 1, bool)
@@ -118,49 +142,44 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_cl
     doc_id a document is linked with, over any number of links, and kept marks the
     document that has it. Words are split at ASCII white space and A-Z count as a-z. A
     text with fewer words is one shingle. NULL texts and texts without words have
-    no shingles and are linked with nothing. Rows that repeat a doc_id and its text
-    share their component; other columns are left out.
+    no shingles and are linked with nothing. Rows with the same doc_id are one document,
+    linked through any of its texts. A NULL doc_id is linked only with equal texts.
+    Other columns are left out.
     """
     spark = docs.sparkSession
     ship_package(spark)
     work = Workspace(spark, "near-dedup")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = work.save("sketches", _sets(texts, width, False))
+    rows = work.save("sketches", _with_sets(texts, width, "sketch"))
     classes = work.save("classes", (
-        rows.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))))
-    # one row per class: the sketch of its first document
-    first = (rows.select("doc_id", "set_key", "payload").join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"])
-             .dropDuplicates(["set_key"]))
-    width_hex = ROWS * 4
-    bands = work.save("bands", first.select("set_key", F.posexplode(F.transform(
+        rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))))
+    # one row per class: the sketch of its first document, which stands for the class from here on
+    first = work.save("first", (
+        rows.select("doc_id", "set_key", "sketch").join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"])
+        .select("doc_id", "sketch")))
+    digits = ROWS * 4
+    bands = first.select("doc_id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(F.substring(F.hex("payload"), i * width_hex + 1, F.lit(width_hex))))).alias("band", "value")))
-    shared = (bands.groupBy("band", "value").agg(F.min("set_key").alias("b"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    edges = bands.join(shared, ["band", "value"]).select(F.col("set_key").alias("a"), "b").where("a <> b").distinct()
+        lambda i: F.xxhash64(i, F.substring(F.hex("sketch"), i * digits + 1, F.lit(digits))))).alias("band"))
+    bands = bands.repartition("band")  # both sides of the join below read this one exchange
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    edges = bands.join(shared, "band").select(F.col("doc_id").alias("a"), "b")
     families = connected_components(edges, work, "families")
     sized = families.groupBy("component").agg(F.ceil(F.count("*") / block_classes).cast("int").alias("blocks"))
-    members = (families.join(sized, "component")
-               .select(F.col("node").alias("set_key"), F.col("component").alias("family"), "blocks",
-                       F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-               .join(first.select("set_key", "doc_id", F.col("payload").alias("sketch")), "set_key"))
-    members = work.save("members", members)
-    full = _sets(texts.join(members.select("doc_id").distinct(), "doc_id"), width, True)
-    full = work.save("sets", full.select("set_key", "payload").join(members, "set_key").dropDuplicates(["set_key"]))
+    members = work.save("members", (
+        families.join(sized, "component")
+        .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
+                F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+        .join(first, "doc_id")))
+    full = _with_sets(_possible(texts, members), width, "shingles").select("doc_id", "shingles").join(members, "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (full.select("family", "block", "set_key", "sketch", "payload", other.alias("other"))
+    pairs = (full.select("family", "block", "doc_id", "sketch", "shingles", other.alias("other"))
              .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    links = pairs.groupBy("family", "low", "high").applyInPandas(_links(percent), "a binary, b binary")
+    links = pairs.groupBy("family", "low", "high").applyInPandas(_links(percent), "a long, b long")
     joined = connected_components(links, work, "links")
-    ids = (joined.join(classes, joined.node == classes.set_key)
-           .select("set_key", "component", "doc_id"))
-    least = ids.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    # classes of one document and without links need no lookup: they are their own component
-    named = (classes.join(ids.join(least, "component").select("set_key", "component_id"), "set_key", "left")
-             .where("copies > 1 or component_id is not null")
-             .select("set_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+    # a class of one document without links is its own component and needs no lookup
+    named = (classes.join(joined, classes.doc_id == joined.node, "left").where("copies > 1 or component is not null")
+             .select("set_key", F.coalesce("component", "doc_id").alias("found")))
     return (rows.select("doc_id", "set_key", "n_shingles").join(named, "set_key", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("c"))
-            .select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
