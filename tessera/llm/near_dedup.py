@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.quality import buffers
-from tessera.llm.shingles import shingle_sets
+from tessera.llm.shingles import buffers, shingle_sets, text_batches
 from tessera.llm.workspace import Workspace
 from tessera.workers import ship_package
 
@@ -32,7 +31,6 @@ BANDS, ROWS = 32, 4
 """At similarity 0.8 a pair shares no band with probability 5e-8."""
 MANTISSA = 10
 _FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE = 500
 FILTER_BITS = 2 ** 24
 """Size of the bitmap that tells which documents' texts are read again."""
 
@@ -60,16 +58,14 @@ def _with_sets(docs: DataFrame, width: int, payload: str) -> DataFrame:
     """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles."""
 
     def run(batches):
-        for batch in batches:
-            for i in range(0, batch.num_rows, _SLICE):
-                part = batch.slice(i, _SLICE)
-                values, offsets = shingle_sets(*buffers(part.column("text")), width)
-                sets = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                more = sets if payload == "shingles" else [row.tobytes() for row in sketches(values, offsets)]
-                yield pa.record_batch(
-                    [*(part.column(c) for c in kept), pa.array([hashlib.md5(s).digest() for s in sets], pa.binary()),
-                     pa.array(np.diff(offsets)), pa.array(more, pa.binary())],
-                    names=[*kept, "set_key", "n_shingles", payload])
+        for batch in text_batches(batches):
+            values, offsets = shingle_sets(*buffers(batch.column("text")), width)
+            sets = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+            more = sets if payload == "shingles" else [row.tobytes() for row in sketches(values, offsets)]
+            yield pa.record_batch(
+                [*(batch.column(c) for c in kept), pa.array([hashlib.md5(s).digest() for s in sets], pa.binary()),
+                 pa.array(np.diff(offsets)), pa.array(more, pa.binary())],
+                names=[*kept, "set_key", "n_shingles", payload])
 
     kept = [c for c in docs.columns if c != "text"]
     schema = docs.select(*kept, F.lit(b"").alias("set_key"), F.lit(0).cast("long").alias("n_shingles"),

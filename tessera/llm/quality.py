@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import training_documents
-from tessera.llm.shingles import mix64, word_hashes
+from tessera.llm.shingles import buffers, mix64, text_batches, word_hashes
 from tessera.workers import ship_package
 
 TRAINING_ROWS = 20_000
@@ -31,15 +31,6 @@ for _i, _chars in enumerate(_GROUPS, 1):
 FEATURES = len(_GROUPS) + 6
 
 
-def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes of all texts in a row, offsets) of a string array, NULL as empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    raw = texts.buffers()[2]
-    data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None and len(raw) else np.zeros(0, np.uint8)
-    return data, offsets - offsets[0]
-
-
 def _distinct_share(values: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> np.ndarray:
     order = np.lexsort((values, owner))
     values, owner = values[order], owner[order]
@@ -159,7 +150,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
     ship_package(docs.sparkSession)
 
     def measure(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             yield pa.record_batch([pa.array(features(batch.column("text")).tolist(), pa.list_(pa.float64())),
                                    batch.column("label")], names=["x", "y"])
 
@@ -180,7 +171,7 @@ def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     kept = docs.drop("quality_score")
 
     def score(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             scores = shared.value.score(features(batch.column("text")))
             yield pa.record_batch([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "quality_score"])
 

@@ -9,6 +9,7 @@ A-Z count as a-z.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -32,6 +33,29 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes of all texts in a row, offsets) of a string array, NULL as empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = texts.buffers()[2]
+    data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw is not None and len(raw) else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
+def text_batches(batches, max_bytes: int = 500_000):
+    """Cut record batches so that their ``text`` column holds few bytes at a time, one row at least.
+
+    The array operations here need some fifty bytes of memory for a byte of text.
+    """
+    for batch in batches:
+        ends = buffers(batch.column("text"))[1]
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, side="right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
     up, down = np.full(count, _MULTIPLIER), np.full(count, inverse)

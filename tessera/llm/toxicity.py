@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.labelled import training_documents
-from tessera.llm.quality import buffers
-from tessera.llm.shingles import hash_spans, mix64, word_spans
+from tessera.llm.shingles import buffers, hash_spans, mix64, text_batches, word_spans
 from tessera.workers import ship_package
 
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 """Labelled documents used to train the network; scoring covers every document."""
 WINDOW, STRIDE = 32, 16
 HIDDEN, EMBEDDING, PROFILE = 8, 8, 8
@@ -156,26 +155,28 @@ class Network:
 
     def score_windows(self, numbers: np.ndarray, profiles: np.ndarray, first: np.ndarray, length: np.ndarray,
                       batch: int = 2048) -> np.ndarray:
-        """Logit of every window."""
+        """Logit of every window; windows are given in the order of their words."""
         w, out = self.weights, np.empty(len(first), np.float32)
-        projected = []
-        for way in ("forward", "backward"):
-            table = w["embedding"] @ w[f"{way}_in"][:EMBEDDING]
-            words = profiles @ w[f"{way}_in"][EMBEDDING:] + w[f"{way}_bias"]
-            for form in numbers.T:
-                words += table[form]
-            projected.append(words)
-        order = np.argsort(length, kind="stable")  # windows of equal length need no mask
-        cuts = np.flatnonzero(np.diff(length[order])) + 1
-        for group in np.split(order, cuts):
-            for i in range(0, len(group), batch):
-                some = group[i:i + batch]
-                words = first[some] + np.arange(length[some[0]])[:, None] if len(some) else np.zeros((0, 0), np.int64)
-                if not len(some):
+        tables = [(w["embedding"] @ w[f"{way}_in"][:EMBEDDING], w[f"{way}_in"][EMBEDDING:], w[f"{way}_bias"])
+                  for way in ("forward", "backward")]
+        for i in range(0, len(first), batch):
+            some = np.arange(i, min(i + batch, len(first)))
+            low, high = first[some].min(), (first[some] + length[some]).max()
+            projected = []
+            for table, mix, bias in tables:
+                words = profiles[low:high].astype(np.float32) @ mix + bias
+                for form in numbers[low:high].T:
+                    words += table[form]
+                projected.append(words)
+            whole = length[some] == WINDOW
+            for group, inside in ((some[whole], None), (some[~whole], np.arange(WINDOW)[:, None])):
+                if not len(group):
                     continue
-                ahead, _ = _read(projected[0][words], w["forward_state"], None, False)
-                behind, _ = _read(projected[1][words[::-1]], w["backward_state"], None, False)
-                out[some] = self._pool(np.concatenate([ahead, behind[::-1]], axis=2), None)[2]
+                live = None if inside is None else inside < length[group]
+                words = first[group] - low + (np.arange(WINDOW)[:, None] if live is None else np.where(live, inside, 0))
+                ahead, _ = _read(projected[0][words], w["forward_state"], live, False)
+                behind, _ = _read(projected[1][words[::-1]], w["backward_state"], None if live is None else live[::-1], False)
+                out[group] = self._pool(np.concatenate([ahead, behind[::-1]], axis=2), live)[2]
         return out
 
     def learn(self, numbers: np.ndarray, profiles: np.ndarray, first: np.ndarray, length: np.ndarray,
@@ -185,7 +186,7 @@ class Network:
         inside = np.arange(WINDOW)[:, None]
         live = inside < length
         words = first + np.where(live, inside, 0)
-        x = np.concatenate([w["embedding"][numbers[words]].sum(axis=2), profiles[words]], axis=2)
+        x = np.concatenate([w["embedding"][numbers[words]].sum(axis=2), profiles[words].astype(np.float32)], axis=2)
         into = {way: x @ w[f"{way}_in"] + w[f"{way}_bias"] for way in ("forward", "backward")}
         ahead, saved_ahead = _read(into["forward"], w["forward_state"], live, True)
         behind, saved_behind = _read(into["backward"][::-1], w["backward_state"], live[::-1], True)
@@ -229,46 +230,52 @@ class Network:
         return _sigmoid(worst) * (words.counts > 0)
 
 
-def _leanings(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leanings(forms: np.ndarray, toxic: np.ndarray, base: float) -> tuple[np.ndarray, np.ndarray]:
     """(vocabulary, leaning of each form towards label 1), from forms in 5 documents or more.
 
-    The leaning is how many standard deviations the toxic documents with the form
-    exceed what chance would give, scaled and bounded.
+    ``forms`` lists each form once per document, ``toxic`` that document's label. The
+    leaning is how many standard deviations the toxic documents with the form exceed
+    what chance would give, scaled and bounded.
     """
-    owner = np.repeat(np.arange(len(labels)), words.counts * words.hashes.shape[1])
-    flat = words.hashes.ravel()
-    order = np.lexsort((owner, flat))
-    h, o = flat[order], owner[order]
-    fresh = np.ones(len(h), bool)
-    fresh[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
-    vocabulary, which = np.unique(h[fresh], return_inverse=True)
+    vocabulary, which = np.unique(forms, return_inverse=True)
     total = np.bincount(which, minlength=len(vocabulary))
-    base = labels.mean()
-    excess = (np.bincount(which, labels[o[fresh]], len(vocabulary)) - total * base) / np.sqrt(total * base * (1 - base))
+    excess = (np.bincount(which, toxic, len(vocabulary)) - total * base) / np.sqrt(total * base * (1 - base))
     kept = np.flatnonzero(total >= 5)
     kept = np.sort(kept[np.argsort(-np.abs(excess[kept]), kind="stable")[:MAX_FORMS]])
     return vocabulary[kept], np.clip(excess[kept] / 5, -1, 3).astype(np.float32)
 
 
+def _document_forms(words: Words) -> list[np.ndarray]:
+    ends = np.cumsum(words.counts)
+    return [np.unique(words.hashes[a:b]) for a, b in zip(ends - words.counts, ends)]
+
+
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 120, batch: int = 256,
         seed: int = 0) -> Network:
     """Train on whole documents with 0/1 labels."""
     rng = np.random.default_rng(seed)
-    words = read_words(texts)
     if len(np.unique(labels)) < 2:  # nothing to tell apart: every score is near the one label
         network = Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
         network.weights["output"][:] = 0
         network.weights["bias"][:] = 4 if len(labels) and labels[0] else -4
         return network
-    network = Network(*_leanings(words, labels), seed)
-    numbers = network.numbers(words.hashes)
-    owner, first, length = windows(words.counts)
+    slices = [texts.slice(i, 200) for i in range(0, len(texts), 200)]
+    forms = [f for part in slices for f in _document_forms(read_words(part))]
+    network = Network(*_leanings(np.concatenate(forms), np.repeat(labels, [len(f) for f in forms]), labels.mean()), seed)
+    del forms
+    read = []  # compact: the words of all training documents stay in memory
+    for part in slices:
+        words = read_words(part)
+        read.append((network.numbers(words.hashes).astype(np.uint16), words.profiles.astype(np.float16), words.counts))
+    numbers, profiles, counts = (np.concatenate(x) for x in zip(*read))
+    del read
+    owner, first, length = windows(counts)
     # before the network has learned anything, the window with the most suspicious word looks worst
-    lean = network.weights["embedding"][numbers, 0].max(axis=1)
+    lean = network.weights["embedding"][:, 0][numbers].max(axis=1)
     looks = np.array([lean[a:a + n].max() for a, n in zip(first, length)])
     for turn in range(rounds):
         if turn:
-            looks = network.score_windows(numbers, words.profiles, first, length)
+            looks = network.score_windows(numbers, profiles, first, length)
         order = np.lexsort((-looks, owner))
         worst = order[np.concatenate([[True], np.diff(owner[order]) > 0])]
         toxic, clean = worst[labels[owner[worst]] == 1], worst[labels[owner[worst]] == 0]
@@ -276,7 +283,7 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 120,
         for _ in range(steps):
             some = np.concatenate([rng.choice(toxic, batch // 8), rng.choice(clean, batch // 2),
                                    rng.choice(ordinary, batch - batch // 8 - batch // 2)])
-            network.learn(numbers, words.profiles, first[some], length[some], labels[owner[some]],
+            network.learn(numbers, profiles, first[some], length[some], labels[owner[some]],
                           0.01 * (1 - turn / (rounds + 1)))
     return network
 
@@ -300,10 +307,8 @@ def with_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     kept = docs.drop("toxicity_score")
 
     def score(batches):
-        for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                part = batch.slice(i, 200)
-                yield pa.record_batch([*part.columns, pa.array(shared.value.score(part.column("text")), pa.float64())],
-                                      names=[*part.schema.names, "toxicity_score"])
+        for batch in text_batches(batches):
+            scores = pa.array(shared.value.score(batch.column("text")), pa.float64())
+            yield pa.record_batch([*batch.columns, scores], names=[*batch.schema.names, "toxicity_score"])
 
     return kept.mapInArrow(score, kept.select("*", F.lit(0.0).alias("toxicity_score")).schema)
