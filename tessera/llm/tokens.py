@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-MAX_PIECES = 500_000
+MAX_PIECES = 250_000
 """Pieces, and words, that a worker remembers; beyond it that memory starts again. Results do not change."""
 
 _PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?|%$&*#()]+|\n")
@@ -49,7 +50,7 @@ class TextEncoder:
         self.tokenizer.no_padding()
         self.drops_spaces = self.raw("a b") == self.raw(" a  b ")
         self._spelling = {ord(c): self._spelled(c) for c in _PLAIN}
-        self._parts: dict[str, tuple[int, ...]] = {}
+        self._parts: dict[str, bytes] = {}
         self._clear()
 
     def raw(self, text: str) -> list[int]:
@@ -100,18 +101,13 @@ class TextEncoder:
             else:
                 for part in parts:
                     if part not in known:
-                        known[part] = tuple([token.id for token in tokenize(part.translate(spelling))])
+                        known[part] = array("i", [token.id for token in tokenize(part.translate(spelling))]).tobytes()
             split.append(parts)
         for piece, coded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            known[piece] = tuple(coded.ids)
-        flat, lengths = [], []
-        for parts in split:
-            before = len(flat)
-            for part in parts:
-                flat += self._parts[part]
-            lengths.append(len(flat) - before)
-        self._ids = np.concatenate([self._ids, np.array(flat, np.int32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
+            known[piece] = array("i", coded.ids).tobytes()
+        coded = [b"".join([known[part] for part in parts]) for parts in split]
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(coded), np.int32)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(c) // 4 for c in coded])])
         fresh.clear()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +132,7 @@ def encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_chars: int = 4_000_000):
+def text_slices(batch: pa.RecordBatch, column: str, max_chars: int = 1_000_000):
     """(row numbers from, to, texts) of a batch in slices of bounded text, NULL as empty."""
     texts = [t or "" for t in batch.column(column).to_pylist()]
     start = size = 0
