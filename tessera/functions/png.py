@@ -112,6 +112,8 @@ def decode_png(data: bytes) -> tuple[np.ndarray, int]:
                 raise PngError("bad header")
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"PLTE":
+            if len(body) % 3:
+                raise PngError("bad palette")
             palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(body)

@@ -38,8 +38,7 @@ def first_failure(checks: list[tuple[str, Column]]) -> tuple[Column, Column]:
     return name, value
 
 
-def sigma_clip_bounds(df: DataFrame, value_col: str, k: float = 3.0,
-                      max_rounds: int = 1000) -> dict:
+def sigma_clip_bounds(df: DataFrame, value_col: str, k: float = 3.0) -> dict:
     """Bounds of an iterated k-sigma clip with the sample deviation.
 
     Each round takes the mean m and sample deviation s of the values still
@@ -59,7 +58,7 @@ def sigma_clip_bounds(df: DataFrame, value_col: str, k: float = 3.0,
     rounds, shift = 0, None
     prev_n = None
     stats = None
-    for _ in range(max_rounds):
+    while True:  # every round but the last removes a value
         scope = counts
         if lo is not None:
             scope = counts.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
@@ -117,30 +116,17 @@ def exclude_values(df: DataFrame, excluded: dict[str, list]) -> DataFrame:
     return df.filter(keep)
 
 
-def drop_rare_values(df: DataFrame, cols: list[str], min_share: float,
-                     max_literal_values: int = 10_000) -> DataFrame:
+def drop_rare_values(df: DataFrame, cols: list[str], min_share: float) -> DataFrame:
     """Drop rows holding any value held by fewer than ``min_share * n`` rows.
 
-    Counts are taken once on the whole input. The counts of (column, value)
-    pairs come from one aggregation; when the rare pairs are few (coded
-    attributes with validated domains) they become an IN filter, otherwise one
-    anti join per column removes them.
+    Counts are taken once on the whole input: one aggregation counts all (column,
+    value) pairs, and one anti join per column removes the rare ones.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
         for c in cols])).alias("p")).select("p.*")
     counts = long.filter(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    n = df.count()
-    rare = counts.filter(F.col("count") < F.lit(min_share * n))
-    n_rare = rare.count()
-    if n_rare <= max_literal_values:
-        by_col: dict[str, list] = {}
-        for r in rare.collect():
-            by_col.setdefault(r["feature"], []).append(r["value"])
-        keep = F.lit(True)
-        for c, vals in by_col.items():
-            keep = keep & F.coalesce(~F.col(c).cast("double").isin(vals), F.lit(True))
-        return df.filter(keep)
+    rare = materialize(counts.filter(F.col("count") < F.lit(min_share * df.count())))
     out = df
     for c in cols:
         rare_c = rare.filter(F.col("feature") == c).select(F.col("value").alias(f"_rare_{c}"))

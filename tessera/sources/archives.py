@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ def _members(content: bytes):
                 out.append((info.filename, zf.read(info)))
             return out
     except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, OSError, ValueError,
-            NotImplementedError, KeyError):
+            NotImplementedError, KeyError, RuntimeError, zlib.error):  # encrypted or damaged members too
         return None
 
 

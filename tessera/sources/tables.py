@@ -92,4 +92,4 @@ def read_stream(spark: SparkSession, folder: str, name: str,
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass over the data)."""
-    return spark.read.schema(schema).option("header", str(header).lower()).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).option("header", str(header).lower()).option("mode", "FAILFAST").csv(path)

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators.cleaning import first_failure, latest_per_key
 from tessera.plans.posts import POST_COLUMNS, domain_checks
@@ -24,7 +25,8 @@ from tessera.session import checkpoint_root
 from tessera.sources import versioned
 from tessera.sources.tables import POSTS_SCHEMA, read_stream
 
-STATE_SCHEMA = POSTS_SCHEMA.add("fail_column", "string").add("fail_value", "double")
+STATE_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("fail_column", T.StringType()),
+                             T.StructField("fail_value", T.DoubleType())])
 STATE_BUCKETS = 64
 
 
