@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import images as im
+from tessera.operators.pixel_layer import Layer, Training, with_logits
 from tessera.plans.xray import IMAGE_COLUMNS, SIZE, label_decoded
+from tessera.plans.xray_linear import trained_layers
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_stream
 
@@ -58,25 +60,21 @@ LOGITS_SCHEMA = "source STRING, file_id BIGINT, model STRING, logits ARRAY<DOUBL
 
 
 def run_xray_scoring(spark: SparkSession, source_path: str, tables_dir: str, work_dir: str,
-                     cfg, model, model_name: str, max_files_per_trigger: int | None = None,
+                     layer: Layer, model_name: str, max_files_per_trigger: int | None = None,
                      glob: str | None = None) -> None:
     """Decode each arriving file and write one logits row per readable image.
 
     Output goes to ``<work_dir>/logits/batch=<id>``; a replayed batch
     overwrites its own folder, so rows survive restarts without repeats.
     """
-    from tessera.operators import networks as nn
-
     def write(batch: DataFrame, batch_id: int) -> None:
         entries = batch.select(F.col("path").alias("source"), "file_id",
                                F.lit(None).cast("long").alias("archive_id"), "path", "content")
         imgs = (label_decoded(spark, tables_dir, im.decode_entries(entries, SIZE))
-                .filter(F.col("reason").isNull()).select("source", "file_id", "pixels").persist())
-        scored = nn.score(imgs, cfg, model, key="source")
-        (imgs.select("source", "file_id").join(scored, "source")
+                .filter(F.col("reason").isNull()).select("source", "file_id", "pixels"))
+        (with_logits(imgs, layer)
          .select("source", "file_id", F.lit(model_name).alias("model"), "logits")
          .write.mode("overwrite").parquet(f"{work_dir}/logits/batch={batch_id}"))
-        imgs.unpersist()
 
     q = (read_stream(spark, source_path, "xray_files", max_files_per_trigger, glob).writeStream
          .foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -90,10 +88,8 @@ def streamed_logits(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def score_images_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the linear network, then score the loose files of ``tables_dir`` as a stream."""
-    from tessera.operators import networks as nn
-    from tessera.plans import xray_networks as xn
-    model, cfg, _ = xn.train_binary(spark, tables_dir, nn.linear_spec(SIZE), xn.LINEAR)
+    """Train the linear layer, then score the loose files of ``tables_dir`` as a stream."""
+    (layer,), _ = trained_layers(spark, tables_dir, [Training()])
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/xray_scoring/{uuid.uuid4().hex}"
-    run_xray_scoring(spark, tables_dir, tables_dir, work, cfg, model, "linear", glob="xray_files.parquet")
+    run_xray_scoring(spark, tables_dir, tables_dir, work, layer, "linear", glob="xray_files.parquet")
     return streamed_logits(spark, work)

@@ -95,20 +95,19 @@ def test_posts_upsert_replayed_batch_changes_nothing(spark, data_root):
 
 
 def test_streamed_scores_equal_batch_scores(spark, data_root):
-    from tessera.operators import networks as nn
-    from tessera.plans import xray_networks as xn
+    from tessera.operators.pixel_layer import Training, with_logits
+    from tessera.plans.xray_linear import trained_layers
     tables = os.path.join(data_root, "sf0.001")
-    settings = dict(xn.LINEAR, epochs=2)
-    model, cfg, _ = xn.train_binary(spark, tables, nn.linear_spec(xn.SIZE), settings)
+    (layer,), _ = trained_layers(spark, tables, [Training()], epochs=2)
     raw = read_table(spark, tables, "xray_files")
     folder = tempfile.mkdtemp(prefix="run-")
     src, wave1, wave2 = _waves(spark, raw, folder, "xray_files", parts=4)
     work = os.path.join(folder, "work")
     wave1()
-    sxray.run_xray_scoring(spark, src, tables, work, cfg, model, "linear", max_files_per_trigger=1)
+    sxray.run_xray_scoring(spark, src, tables, work, layer, "linear", max_files_per_trigger=1)
     wave2()
-    sxray.run_xray_scoring(spark, src, tables, work, cfg, model, "linear", max_files_per_trigger=1)
+    sxray.run_xray_scoring(spark, src, tables, work, layer, "linear", max_files_per_trigger=1)
     got = sxray.streamed_logits(spark, work).toPandas()
     imgs = xray.ingest_xray_images(spark, tables).filter(F.col("file_id").isNotNull())
-    want = nn.score(imgs.select("source", "pixels"), cfg, model, key="source").toPandas()
+    want = with_logits(imgs.select("source", "pixels"), layer).toPandas()
     assert_same_rows(got[["source", "logits"]], want, ["source"], rtol=1e-6)
