@@ -121,8 +121,8 @@ def precision_recall_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True-by-predicted counts of the four-class model, zero cells included."""
-    judged = judged_scores(spark, tables_dir).filter(
-        (F.col("model") == MULTICLASS_MODEL) & F.col("prediction").isNotNull())
+    judged = judged_scores(spark, tables_dir).filter(F.col("model") == MULTICLASS_MODEL)
+    # rows without a prediction fill no cell, but their seed and split still get a matrix
     counts = judged.groupBy("seed", "split", "label", F.col("prediction").alias("predicted")).agg(
         F.count(F.lit(1)).alias("count"))
     cells = F.sequence(F.lit(0), F.lit(N_CLASSES - 1))

@@ -57,7 +57,7 @@ SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
 FROM c"""
 
 CONFUSION_CTE = f"""{JUDGED_CTE},
-m AS (SELECT * FROM judged WHERE model = 'cnn_multiclass' AND prediction IS NOT NULL),
+m AS (SELECT * FROM judged WHERE model = 'cnn_multiclass'),
 cells AS (SELECT s.seed, s.split, l.label, p.predicted
           FROM (SELECT DISTINCT seed, split FROM m) s,
                (SELECT range::INT AS label FROM range(4)) l,

@@ -6,6 +6,7 @@ import pytest
 
 from tessera.plans import scores, xray
 from tessera.plans import scores_sql as q
+from tessera.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows, duck_query
 
 CASES = [
@@ -37,3 +38,24 @@ def test_matches_reference_sql(spark, data_root, scale, job, sql, keys):
     got = job(spark, tables).toPandas()
     want = duck_query(tables, sql)
     assert_same_rows(got, want, keys, rtol=1e-9)
+
+
+def test_confusion_matrix_of_a_split_without_predictions(spark, tmp_path):
+    """Made-up scores: one right and one wrong train row, one test row without logits."""
+    tables = {
+        "image_classes": [{"folder": "Normal", "label": 0}, {"folder": "COVID", "label": 1}],
+        "xray_files": [{"file_id": 1, "path": "Normal/a.png"}, {"file_id": 2, "path": "COVID/b.png"}],
+        "image_logits": [
+            {"score_id": i, "file_id": f, "model": "cnn_multiclass", "seed": 0, "split": split, "logits": logits}
+            for i, (f, split, logits) in enumerate([(1, "train", [3.0, 0.0, 0.0, 0.0]), (2, "train", [0.0, 0.0, 5.0, 0.0]),
+                                                    (1, "test", None)])],
+    }
+    for name, rows in tables.items():
+        fields = spark.createDataFrame([], SCHEMAS[name]).schema.names
+        spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS[name]).write.parquet(
+            str(tmp_path / f"{name}.parquet"))
+    got = scores.confusion_matrix(spark, str(tmp_path)).toPandas()
+    assert got.groupby("split").size().to_dict() == {"train": 16, "test": 16}
+    filled = got[got["count"] > 0]
+    assert sorted(zip(filled.split, filled.label, filled.predicted, filled["count"])) == [
+        ("train", 0, 0, 1), ("train", 1, 2, 1)]
