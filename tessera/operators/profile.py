@@ -2,18 +2,21 @@
 statistics, pairwise correlations, histograms, kernel density, 2-D bins,
 quantile bins and box statistics.
 
-Each one is a single aggregation pass (plus, where bin edges are needed, one
-tiny statistics row that is broadcast), so the rows are never shuffled: only
-partial aggregates cross the network.
+Most are a single aggregation pass (plus, where bin edges are needed, one
+tiny statistics row that is broadcast), so only partial aggregates cross the
+network. Exact quantiles sort the distinct values with their counts.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_if_small
+from tessera.session import materialize
+
 
 def _long_form(df: DataFrame, cols: list[str], name: str = "feature",
                value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -165,19 +168,53 @@ def binned_2d(df: DataFrame, features: list[str], target: str, bins: int = 20) -
             .groupBy("feature", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("count")))
 
 
-def quantile_edges(df: DataFrame, col: str, n_bins: int, group_cols: list[str] | None = None) -> DataFrame:
-    """Distinct interpolated quantile edges (0, 1/n, ..., 1) of ``col``.
+def quantiles(df: DataFrame, col: str, levels: list[float], group_cols: list[str] | None = None,
+              ranges: int = 64) -> DataFrame:
+    """Per group: ``rows`` with a value and ``quantiles``, exact at every level, interpolated at level * (rows - 1).
 
-    Uses Spark's exact ``percentile`` (linear interpolation at q(n-1)); its
-    buffer holds one entry per distinct value, not per row.
+    Repeated values are counted first. An approximate sketch then cuts each
+    group's values into ``ranges``; counts per range place every value's rank, so
+    a group is sorted by many tasks, each holding one range. NULLs are left out,
+    and so are groups without values. Without ``group_cols`` all rows are one group.
     """
-    group_cols = group_cols or []
-    levels = F.array(*[F.lit(i / n_bins) for i in range(n_bins + 1)])
+    keys = group_cols or []
     x = F.col(col).cast("double")
-    agg = F.array_distinct(F.percentile(x, levels)).alias("edges")
-    if group_cols:
-        return df.filter(x.isNotNull()).groupBy(*group_cols).agg(agg)
-    return df.filter(x.isNotNull()).agg(agg)
+    # a constant key makes the ungrouped case one group
+    values = materialize(df.filter(x.isNotNull()).select(F.lit(0).alias("_all"), *keys, x.alias("_x")).groupBy("_all", *keys, "_x")
+                         .agg(F.count(F.lit(1)).alias("_n")))
+    group = ["_all", *keys]
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"c.{c}")) for c in group]
+    cuts = values.groupBy(*group).agg(
+        F.percentile_approx("_x", [i / ranges for i in range(1, ranges)], 1000).alias("_cuts"))
+    placed = materialize(values.alias("v").join(broadcast_if_small(cuts, 10_000).alias("c"), same)
+                         .select("v.*", F.size(F.filter("_cuts", lambda e: e < F.col("_x"))).alias("_range")))
+    by_range = placed.groupBy(*group, "_range").agg(F.sum("_n").alias("_size"))
+    whole = Window.partitionBy(*group)
+    before = by_range.select(*group, "_range", F.sum("_size").over(whole).alias("rows"),
+                             (F.sum("_size").over(whole.orderBy("_range")) - F.col("_size")).alias("_before"))
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"c.{c}")) for c in [*group, "_range"]]
+    ranked = (placed.alias("v").join(broadcast_if_small(before, 10_000 * ranges).alias("c"), same)
+              .select("v.*", "rows", "_before")
+              .withColumn("_end", F.col("_before") + F.sum("_n").over(Window.partitionBy(*group, "_range").orderBy("_x"))))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("_x")))
+
+    sides, found = [], []
+    for i, level in enumerate(levels):
+        place = (F.col("rows") - 1) * F.lit(float(level))
+        sides += [value_at(F.floor(place)).alias(f"_low{i}"), value_at(F.ceil(place)).alias(f"_high{i}")]
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        found.append(F.when(low == high, low).otherwise(
+            (F.ceil(place) - place) * low + (place - F.floor(place)) * high))
+    return (ranked.groupBy(*group, "rows").agg(*sides).select(*keys, "rows", F.array(*found).alias("quantiles")))
+
+
+def quantile_edges(df: DataFrame, col: str, n_bins: int, group_cols: list[str] | None = None) -> DataFrame:
+    """Distinct interpolated quantile edges (0, 1/n, ..., 1) of ``col``; no row for a group without values."""
+    levels = [i / n_bins for i in range(n_bins + 1)]
+    return quantiles(df, col, levels, group_cols).select(
+        *(group_cols or []), F.array_distinct("quantiles").alias("edges"))
 
 
 def quantile_bin(value: Column, edges: Column) -> Column:
@@ -194,21 +231,17 @@ def quantile_bins(df: DataFrame, col: str, n_bins: int = 5, bin_col: str = "bin"
     base = df.filter(F.col(col).isNotNull())
     if not group_cols:
         row = edges.first()
-        lits = F.array(*[F.lit(float(e)) for e in (row["edges"] or [])])
+        lits = F.array(*[F.lit(float(e)) for e in (row["edges"] if row else [])])
         return base.withColumn(bin_col, quantile_bin(F.col(col), lits))
-    # one edges row per group, at most n_bins + 1 values each
-    joined = base.join(F.broadcast(edges), group_cols)
+    joined = base.join(broadcast_if_small(edges), group_cols)
     return joined.withColumn(bin_col, quantile_bin(F.col(col), F.col("edges"))).drop("edges")
 
 
 def box_stats(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """rows, quartiles, whiskers (furthest values within 1.5 IQR) and outlier count."""
     x = F.col(value_col).cast("double")
-    quart = (df.filter(x.isNotNull()).groupBy(*group_cols)
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")))
-    quart = quart.select(*group_cols, "rows", F.col("_q")[0].alias("q1"),
-                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    quart = materialize(quantiles(df, value_col, [0.25, 0.5, 0.75], group_cols).select(
+        *group_cols, "rows", *[F.col("quantiles")[i].alias(c) for i, c in enumerate(("q1", "median", "q3"))]))
     fences = quart.select(*group_cols, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                           (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
     inside = (x >= F.col("_lo")) & (x <= F.col("_hi"))

@@ -359,7 +359,8 @@ def regression_quantile_report(spark: SparkSession, tables_dir: str) -> DataFram
     """Box statistics of actual and predicted values per test quintile and model."""
     preds = _predictions(fit_seeds(spark, tables_dir, [SPLIT_SEED]), SPLIT_SEED)
     actuals = preds.filter(F.col("model") == MODELS[0]).select("actual")
-    edges = profile.quantile_edges(actuals, "actual", 5).first()["edges"] or []
+    found = profile.quantile_edges(actuals, "actual", 5).first()
+    edges = found["edges"] if found else []
     binned = preds.withColumn("bin", profile.quantile_bin(
         F.col("actual"), F.array(*[F.lit(float(e)) for e in edges])))
     long = binned.select("model", "bin", F.explode(F.array(

@@ -18,7 +18,8 @@ from tessera.operators.sampling import epoch_batches as cut_epoch_batches
 from tessera.operators.sampling import rebalance_classes, seeded_split
 from tessera.session import materialize
 from tessera.sources.archives import expand_archives
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_path
+from tessera.sources.versioned import input_state
 
 SIZE = 64
 SPLIT_SEED = 0
@@ -74,20 +75,30 @@ def decoded_entries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return materialize(label_decoded(spark, tables_dir, decoded)), members
 
 
-_DECODED: dict = {}
+_KEPT: dict = {}
 
 
-def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readable, labelled images (with ``digest``), materialized for reuse.
+def while_unchanged(spark: SparkSession, tables_dir: str, step: tuple, make):
+    """The result of ``make()`` for ``step``, made again once any file of the image tables has changed.
 
-    Decoding is the costliest step of every image job, so its checkpointed
-    result is kept for the rest of the application, per tables folder.
+    Decoding and the PCA fit are the costliest steps of the image jobs, and jobs of
+    one application share them. Only the newest result of a step is kept.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
-    if key not in _DECODED:
+    inputs = [table_path(tables_dir, name) for name in ("xray_files", "xray_archives", "image_classes")]
+    state = (spark.sparkContext.applicationId, input_state(spark, inputs))
+    held = _KEPT.get((tables_dir, step))
+    if held is None or held[0] != state:
+        held = _KEPT[tables_dir, step] = (state, make())
+    return held[1]
+
+
+def decoded_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable, labelled images (with ``digest``), written once while the input files stay the same."""
+    def decode() -> DataFrame:
         decoded, _ = decoded_entries(spark, tables_dir)
-        _DECODED[key] = decoded.filter(F.col("reason").isNull()).select(*IMAGE_COLUMNS, "digest")
-    return _DECODED[key]
+        return decoded.filter(F.col("reason").isNull()).select(*IMAGE_COLUMNS, "digest")
+
+    return while_unchanged(spark, tables_dir, ("decoded",), decode)
 
 
 def ingest_xray_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,10 +148,11 @@ def binary_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def image_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of byte-identical images, flagging groups that span classes."""
     imgs = decoded_images(spark, tables_dir)
-    groups = imgs.groupBy("digest").agg(
+    repeated = imgs.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2)
+    groups = imgs.join(repeated, "digest", "left_semi").groupBy("digest").agg(
         F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("label")).alias("labels"),
         F.array_sort(F.collect_list("source")).alias("sources"))
-    return groups.filter(F.col("copies") >= 2).select(
+    return groups.select(
         "digest", "copies", "labels", (F.size("labels") > 1).alias("conflict"), "sources")
 
 

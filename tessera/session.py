@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -57,12 +59,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to the shared checkpoint folder and return the written table.
 
     Used before a DataFrame is scanned by several jobs (iterations, cutoff
-    searches), so those jobs read the written rows instead of recomputing the
-    upstream shuffles, and a lost executor costs a re-read, not a recompute.
+    searches), so those jobs read the columns they need of the written rows
+    instead of recomputing the upstream shuffles, and a lost executor costs a
+    re-read, not a recompute. The partitions of ``df`` are not kept.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,18 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> tuple:
+    """Name, size and modification time of every file at ``paths``; it changes when their data does."""
+    found = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed version numbers, ascending."""
     fs, p = _fs(spark, table_dir)
