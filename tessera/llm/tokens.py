@@ -19,7 +19,8 @@ import pyarrow as pa
 MAX_PIECES = 250_000
 """Pieces, and words, that a worker remembers; beyond it that memory starts again. Results do not change."""
 
-_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?|%$&*#()]+|\n")
+_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?|%$&*#()]+|\n+(?!\S)|\n")
+"""Words, punctuation runs and line breaks; a run of breaks is one part, without its last if a visible character follows."""
 _PLAIN = [c for c in map(chr, range(256)) if _PARTS.fullmatch(c)] + [" "]
 
 

@@ -13,7 +13,8 @@ from tessera.llm.workspace import Workspace
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 ODD = ["", " ", "  a  b", "it's  \n x\t y z 12 34 don't", "É café é ́x  ", "<|endoftext|> a<|endoftext|>b", "x \n\n y",
-       "a   b \x1c c", "\n", "ab ́c", "     q", "a" * 3000, "ab " * 2000, " " * 2000, "naïve  text, 100%!"]
+       "a   b \x1c c", "\n", "ab ́c", "     q", "a" * 3000, "ab " * 2000, " " * 2000, "naïve  text, 100%!",
+       "End.\n\n", "Title\n\n\nBody", "a\n\n b", "one\n\ntwo\n\n\n\n  three\n"]
 DOCS = [(3, "one two three", "x"), (1, None, "x"), (2, "", None), (2, "two two", "y"), (9, "word " * 9000, "z")]
 
 
