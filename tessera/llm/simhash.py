@@ -63,6 +63,16 @@ def likeness(bits: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(3.141592653589793) * bits / F.lit(BITS)))
 
 
+def _block_tables(table: DataFrame, radius: int) -> DataFrame:
+    """Every distinct fingerprint once per block, with the block's number and bits."""
+    if not 0 <= radius <= 15:
+        raise ValueError("the radius must lie between 0 and 15")
+    width = BITS // (radius + 1)
+    bits = F.concat(F.lpad(F.conv(F.hex("high"), 16, 2), 64, "0"), F.lpad(F.conv(F.hex("low"), 16, 2), 64, "0"))
+    cut = F.array([F.substring(bits, 1 + i * width, width if i < radius else BITS) for i in range(radius + 1)])
+    return table.select("high", "low").dropna().dropDuplicates().select("high", "low", F.posexplode(cut).alias("block", "bits"))
+
+
 def within_radius(queries: DataFrame, table: DataFrame, radius: int) -> DataFrame:
     """All pairs of different fingerprints (high, low) at most ``radius`` bits apart.
 
@@ -71,16 +81,39 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int) -> DataFram
     it, finds every pair. Repeated fingerprints count once. Radius 0 to 15.
     Returns query_high, query_low, high, low, bits.
     """
-    if not 0 <= radius <= 15:
-        raise ValueError("the radius must lie between 0 and 15")
-    width = BITS // (radius + 1)
-
-    def blocks(df: DataFrame) -> DataFrame:
-        bits = F.concat(F.lpad(F.conv(F.hex("high"), 16, 2), 64, "0"), F.lpad(F.conv(F.hex("low"), 16, 2), 64, "0"))
-        cut = F.array([F.substring(bits, 1 + i * width, width if i < radius else BITS) for i in range(radius + 1)])
-        return df.select("high", "low").dropna().dropDuplicates().select("high", "low", F.posexplode(cut).alias("block", "bits"))
-
-    asked = blocks(queries).select("block", "bits", F.col("high").alias("query_high"), F.col("low").alias("query_low"))
+    asked = _block_tables(queries, radius).select(
+        "block", "bits", F.col("high").alias("query_high"), F.col("low").alias("query_low"))
     apart = distance("query_high", "query_low", "high", "low")
-    return (asked.join(blocks(table), ["block", "bits"]).drop("block", "bits").withColumn("bits", apart)
+    return (asked.join(_block_tables(table, radius), ["block", "bits"]).drop("block", "bits").withColumn("bits", apart)
             .where((F.col("bits") > 0) & (F.col("bits") <= radius)).dropDuplicates())
+
+
+def count_within_radius(table: DataFrame, radius: int, part_rows: int = 256) -> DataFrame:
+    """high, low and ``others``, the number of other fingerprints at most ``radius`` bits apart, where there are any.
+
+    Finds the pairs of :func:`within_radius` without a row for each: fingerprints that
+    agree in a block are gathered in parts of about ``part_rows``, and each is compared
+    with whole parts. A pair counts only in the first block in which it agrees.
+    """
+    blocks, key = _block_tables(table, radius), ["block", "bits"]
+    sizes = (blocks.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
+             .select(*key, F.ceil(F.col("n") / part_rows).alias("parts")))
+    parts = (blocks.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("high", "low"), "parts"))
+             .groupBy(*key, "parts", "part").agg(F.collect_list(F.struct("high", "low")).alias("marks")))
+    met = (parts.select(*key, "marks", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+           .join(parts.select(*key, "part", F.col("marks").alias("near")), [*key, "part"])
+           .select("block", "near", F.explode("marks").alias("mark")).select("block", "near", "mark.*"))
+    width = BITS // (radius + 1)
+
+    def counts(other: Column) -> Column:
+        high, low = F.col("high").bitwiseXOR(other.high), F.col("low").bitwiseXOR(other.low)
+        bits = F.bit_count(high) + F.bit_count(low)
+        found = (bits > 0) & (bits <= radius)
+        for earlier in range(radius):
+            mask = (((1 << width) - 1) << (BITS - (earlier + 1) * width)).to_bytes(BITS // 8, "big")
+            upper, lower = (F.lit(int.from_bytes(half, "big", signed=True)).cast("long") for half in (mask[:8], mask[8:]))
+            found &= (F.col("block") <= earlier) | (high.bitwiseAND(upper).bitwiseOR(low.bitwiseAND(lower)) != 0)
+        return found
+
+    return (met.select("high", "low", F.size(F.filter("near", counts)).alias("n"))
+            .groupBy("high", "low").agg(F.sum("n").alias("others")).where("others > 0"))

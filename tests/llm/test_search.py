@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -55,6 +56,9 @@ def test_radius_search_finds_every_pair(spark):
     got = {tuple(r)[:4] for r in simhash.within_radius(table, table, 3).collect()}
     apart = lambda a, b: sum(((x ^ y) & (2 ** 64 - 1)).bit_count() for x, y in zip(a, b))
     assert got == {p for a, b in combinations(set(rows), 2) if apart(a, b) <= 3 for p in (a + b, b + a)}
+    for radius in (0, 3, 6):
+        counted = {(r.high, r.low): r.others for r in simhash.count_within_radius(table, radius, part_rows=2).collect()}
+        assert counted == Counter(x for a, b in combinations(set(rows), 2) if apart(a, b) <= radius for x in (a, b))
 
 
 def _components(nodes, links):
