@@ -30,9 +30,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 greatest integer inner products for every 50th embedding, against all others."""
     table = _read(spark, tables_dir, "embeddings")
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = table.where(sound).select(
-        F.col("vec_id").cast("long"),
-        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    too_large = F.raise_error(F.lit("an embedding's component times 256 does not fit a long")).cast("long")
+
+    def scaled(x):
+        value = x.cast("double") * 256
+        return F.when((F.abs(value) >= 2.0 ** 63) & (F.abs(value) < float("inf")), too_large).otherwise(F.floor(value))
+
+    vectors = table.where(sound).select(F.col("vec_id").cast("long"), F.transform("embedding", scaled).alias("vector"))
     return topk.top_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 

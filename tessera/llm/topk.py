@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from tessera.llm.workspace import Workspace
 from tessera.workers import ship_package
 
-LIMIT = 2 ** 28
-"""Components must be smaller than this, which keeps every inner product within 64 bits."""
-
 
 def threshold_search(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray, ids: np.ndarray, k: int,
                      own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -54,10 +51,22 @@ def threshold_search(query: np.ndarray, vectors: np.ndarray, lists: np.ndarray,
         depth, reach = upper, reach * 2
 
 
-def _numeric(vectors: np.ndarray) -> np.ndarray:
-    """Floats multiply faster and are exact while every sum stays below 2**53."""
-    largest = int(np.abs(vectors).max(initial=0))
-    return vectors.astype(np.float64) if largest * largest * vectors.shape[1] < 2 ** 52 else vectors
+def _largest(values: np.ndarray) -> int:
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
+def _exact_type(bound: int) -> type:
+    """The fastest type that is exact for sums up to ``bound``: floats, then 64-bit integers, then Python's."""
+    return np.float64 if bound < 2 ** 52 else np.int64 if bound < 2 ** 63 else object
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Components in 32 bits each if all fit, else in 64."""
+    return values.astype(np.int32 if _largest(values) < 2 ** 31 else np.int64).tobytes()
+
+
+def _unpacked(data: bytes, rows: int, dims: int) -> np.ndarray:
+    return np.frombuffer(data, f"i{len(data) // (rows * dims)}").reshape(rows, dims).astype(np.int64)
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, k: int, segment_rows: int = 4096,
@@ -68,13 +77,14 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, segment_rows: i
     rank (from 1), vec_id and score; a query with fewer than k candidates gets all
     of them. A query never finds rows with its own vec_id. Repeated rows count
     once; rows with the same vec_id and other values are candidates of their own.
-    Vectors that are NULL, empty, hold NULL or components of 2**28 or more take no
-    part, and only vectors of equal length are compared.
+    Vectors that are NULL, empty or hold NULL take no part, and only vectors of equal
+    length are compared. Large components are multiplied exactly; a result whose score
+    does not fit a long is an error.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     work = Workspace(spark, "topk")
-    fits = F.forall("vector", lambda x: F.coalesce(F.abs(x) < LIMIT, F.lit(False))) & (F.size("vector") > 0)
+    fits = F.forall("vector", lambda x: x.isNotNull()) & (F.size("vector") > 0)
     clean = [work.save(name, df.select("vec_id", "vector").where(fits & F.col("vec_id").isNotNull())
                        .dropDuplicates().withColumn("dims", F.size("vector")))
              for name, df in (("queries", queries), ("vectors", vectors))]
@@ -87,7 +97,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, segment_rows: i
         values = np.stack(rows.vector.to_numpy()).astype(np.int64)
         lists = np.argsort(values.T, axis=1, kind="stable").astype(np.int32)
         return pd.DataFrame({"dims": [key[0]], "segment": [key[1]], "ids": [rows.vec_id.to_numpy().tobytes()],
-                             "rows": [values.astype(np.int32).tobytes()], "lists": [lists.tobytes()]})
+                             "rows": [_packed(values)], "lists": [lists.tobytes()]})
 
     segments = work.save("segments", (
         stored.join(F.broadcast(segments_of), "dims")  # one row per vector length
@@ -97,7 +107,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, segment_rows: i
 
     def block(key, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"dims": [key[0]], "asked": [rows.vec_id.to_numpy().tobytes()],
-                             "queries": [np.stack(rows.vector.to_numpy()).astype(np.int32).tobytes()]})
+                             "queries": [_packed(np.stack(rows.vector.to_numpy()).astype(np.int64))]})
 
     blocks = (asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(-(-max(1, asked.count()) // block_queries))))
               .groupBy("dims", "block").applyInPandas(block, "dims int, asked binary, queries binary"))
@@ -108,19 +118,24 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, segment_rows: i
     def search(batches):
         for batch in batches:
             for row in batch.itertuples():
-                ids = np.frombuffer(row.ids, np.int64)
-                values = _numeric(np.frombuffer(row.rows, np.int32).reshape(-1, row.dims).astype(np.int64))
+                ids, asked_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.asked, np.int64)
+                values = _unpacked(row.rows, len(ids), row.dims)
                 lists = np.frombuffer(row.lists, np.int32).reshape(row.dims, -1)
-                wanted = np.frombuffer(row.queries, np.int32).reshape(-1, row.dims).astype(np.int64)
-                exact = _numeric(np.concatenate([wanted, values[:0].astype(np.int64)]))
-                if exact.dtype != values.dtype:
-                    exact, values = wanted, values.astype(np.int64)
-                for query_id, query in zip(np.frombuffer(row.asked, np.int64), exact):
-                    found, scores = threshold_search(query, values, lists, ids, k, query_id)
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found], "score": scores.astype(np.int64)})
+                most, typed = _largest(values) * row.dims, {}
+                for query_id, query in zip(asked_ids, _unpacked(row.queries, len(asked_ids), row.dims)):
+                    kind = _exact_type(_largest(query) * most)
+                    if kind not in typed:
+                        typed[kind] = values.astype(kind)
+                    found, scores = threshold_search(query.astype(kind), typed[kind], lists, ids, k, query_id)
+                    scores = scores.astype(np.int64 if kind is np.float64 else kind)
+                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found], "upper": (scores >> 63).astype(np.int64),
+                                        "score": (scores & (2 ** 63 - 1)).astype(np.int64)})
 
     nearest = (pairs.select("dims", "ids", "rows", "lists", "asked", "queries")
-               .mapInPandas(search, "query_id long, vec_id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+               .mapInPandas(search, "query_id long, vec_id long, upper long, score long"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("upper"), F.desc("score"), "vec_id")
+    # the score's 63 lower bits and what lies above them, which is only a sign if the score fits a long
+    score = (F.when(F.col("upper") == 0, F.col("score")).when(F.col("upper") == -1, F.col("score") + F.lit(-2 ** 63))
+             .otherwise(F.raise_error(F.lit("an inner product does not fit a long")).cast("long")))
     return (nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .select("query_id", "rank", "vec_id", score.alias("score")))

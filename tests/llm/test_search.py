@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from tessera.llm import near_dedup, simhash, topk
 from tessera.llm.components import connected_components
@@ -15,17 +16,21 @@ from tessera.llm.workspace import Workspace
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     rows = [(i, rng.integers(-9, 9, 6).tolist()) for i in range(300)]
-    rows += [rows[5], (7, rows[8][1]), (900, None), (901, [None] * 6), (902, [1] * 3), (903, [0] * 6), (904, [])]
+    rows += [rows[5], (7, rows[8][1]), (900, None), (901, [None] * 6), (902, [1] * 3), (903, [0] * 6), (904, []),
+             (953, [2 ** 28, -1, 0, 0, 0, 1]), (954, [2 ** 33 + 1, 3, 0, 0, 0, 0]), (955, [-2 ** 59, 0, 0, 0, 0, 5])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = topk.top_products(vectors.where("vec_id % 50 = 3"), vectors, 5, segment_rows=40, block_queries=2)
     distinct = {(i, tuple(v)) for i, v in rows if v and None not in v}
     want = set()
     for q, query in distinct:
         if q % 50 == 3:
-            scores = sorted((-int(np.dot(query, v)), i) for i, v in distinct if i != q and len(v) == len(query))
+            scores = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in distinct if i != q and len(v) == len(query))
             want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)}
     assert {tuple(r) for r in got.collect()} == want
     assert topk.top_products(vectors.limit(0), vectors, 5).count() == 0
+    huge = spark.createDataFrame([(1, [2 ** 40]), (2, [2 ** 40])], "vec_id long, vector array<long>")
+    with pytest.raises(Exception, match="does not fit a long"):
+        topk.top_products(huge, huge, 1).collect()
 
 
 def test_fingerprints(spark):
