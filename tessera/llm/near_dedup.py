@@ -27,10 +27,11 @@ from tessera.llm.shingles import buffers, shingle_sets, text_batches
 from tessera.llm.workspace import Workspace
 from tessera.workers import ship_package
 
-BANDS, ROWS = 32, 4
-"""At similarity 0.8 a pair shares no band with probability 5e-8."""
+REGISTERS = 128
+MISSED = 1e-7
+"""Greatest probability that a pair at the similarity limit shares no band."""
 MANTISSA = 10
-_FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(0, 2 ** 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FILTER_BITS = 2 ** 24
 """Size of the bitmap that tells which documents' texts are read again."""
 
@@ -54,6 +55,14 @@ def estimate(equal: np.ndarray, size: int, sizes: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
+def band_rows(percent: int) -> int:
+    """Registers in a band: as many as find practically every pair that is ``percent`` % similar."""
+    for rows in (4, 2):
+        if (1 - (percent / 100) ** rows) ** (REGISTERS // rows) <= MISSED:
+            return rows
+    return 1
+
+
 def _with_sets(docs: DataFrame, width: int, payload: str) -> DataFrame:
     """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles."""
 
@@ -114,7 +123,7 @@ def _links(percent: int):
             small, great = np.minimum(sizes[after], sizes[i]), np.maximum(sizes[after], sizes[i])
             after = after[100 * small >= percent * great]
             equal = (registers[after] == registers[i]).mean(axis=1)
-            # seven standard deviations below the limit: no link is lost to the estimate
+            # more than five standard deviations below the limit: no link is lost to the estimate
             after = after[estimate(equal, sizes[i], sizes[after]) >= percent / 100 - 0.25]
             if not len(after):
                 continue
@@ -153,9 +162,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_cl
     first = work.save("first", (
         rows.select("doc_id", "set_key", "sketch").join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"])
         .select("doc_id", "sketch")))
-    digits = ROWS * 4
+    registers = band_rows(percent)
+    digits = registers * 4
     bands = first.select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        F.sequence(F.lit(0), F.lit(REGISTERS // registers - 1)),
         lambda i: F.xxhash64(i, F.substring(F.hex("sketch"), i * digits + 1, F.lit(digits))))).alias("band"))
     bands = bands.repartition("band")  # both sides of the join below read this one exchange
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")

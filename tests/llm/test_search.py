@@ -105,3 +105,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         d: (len(sets[d]), c, d == c) for d, c in want.items()}
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_pairs_that_share_half_are_linked(spark):
+    rows = []
+    for pair in range(100):
+        words = [f"p{pair}w{i}" for i in range(200)]
+        rows += [(2 * pair, " ".join(words[:150])), (2 * pair + 1, " ".join(words[50:]))]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=50)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {doc: doc - doc % 2 for doc, _ in rows}
