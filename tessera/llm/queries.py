@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chunked_bpe, near_dedup, packing, quality, sharding, token_files, topk, toxicity
+from tessera.llm import chunked_bpe, near_dedup, ordered_packing, packing, quality, sharding, token_files, topk
+from tessera.llm import toxicity, whitening
 from tessera.llm.labelled import held_out
 from tessera.llm.workspace import Workspace
 from tessera.sources.tables import table_path
@@ -26,26 +27,46 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 5 greatest integer inner products for every 50th embedding, against all others."""
-    table = _read(spark, tables_dir, "embeddings")
+def _fixed_point(table: DataFrame, scale: int) -> DataFrame:
+    """vec_id and vector: every component times ``scale``, rounded down; vectors with gaps or infinities are left out."""
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    too_large = F.raise_error(F.lit("an embedding's component times 256 does not fit a long")).cast("long")
+    too_large = F.raise_error(F.lit(f"an embedding's component times {scale} does not fit a long")).cast("long")
 
     def scaled(x):
-        value = x.cast("double") * 256
+        value = x.cast("double") * scale
         return F.when((F.abs(value) >= 2.0 ** 63) & (F.abs(value) < float("inf")), too_large).otherwise(F.floor(value))
 
-    vectors = table.where(sound).select(F.col("vec_id").cast("long"), F.transform("embedding", scaled).alias("vector"))
+    return table.where(sound).select(F.col("vec_id").cast("long"), F.transform("embedding", scaled).alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 greatest integer inner products for every 50th embedding, against all others."""
+    vectors = _fixed_point(_read(spark, tables_dir, "embeddings"), 256)
     return topk.top_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in steps of 1/64 around a million."""
+    vectors = _fixed_point(_read(spark, tables_dir, "embeddings"), 64)
+    return whitening.whiten(vectors.withColumn("vector", F.transform("vector", lambda x: x + 1_000_000)), 32)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in packed sequences of 4096 tokens."""
     pieces = packing.token_pieces(_read(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), 1, 4096)
     return packing.best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 4096)
 
 
+def documents_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1024 tokens that keep the documents' order.
+
+    Sequences whose length is a power of two need no padding.
+    """
+    pieces = ordered_packing.pack_in_order(_read(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), 0, 1024,
+                                           tuple(2 ** i for i in range(11)))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from labels outside the held-out quarter."""
     docs = _read(spark, tables_dir, "documents")
