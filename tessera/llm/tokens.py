@@ -1,130 +1,100 @@
-"""Exact tokenizer ids for batches of texts, each distinct piece encoded once per worker.
+"""Exact tokenizer ids for batches of texts.
 
-A byte-pair tokenizer never merges across a space that follows a visible
-character, so a text's ids are the ids of its space-separated pieces in a row.
-Most pieces repeat: a worker keeps their ids and asks the tokenizer only for
-new ones. Results equal those of ``Tokenizer.encode`` on the whole text.
+The merge table of a tokenizers library file is handed to tiktoken, which runs
+the same merges several times faster and remembers nothing between texts, so a
+worker's memory does not grow. Results equal those of ``Tokenizer.encode`` on the
+whole text. The few texts that the quick way cannot take go to the tokenizers
+library itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-MAX_PIECES = 250_000
-"""Pieces, and words, that a worker remembers; beyond it that memory starts again. Results do not change."""
+LONG_GAP = 10_000
+"""White space in a row that the quick way does not take."""
 
-_PARTS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[.,;:!?|%$&*#()]+|\n+(?!\S)|\n")
-"""Words, punctuation runs and line breaks; a run of breaks is one part, without its last if a visible character follows."""
-_PLAIN = [c for c in map(chr, range(256)) if _PARTS.fullmatch(c)] + [" "]
+_BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LETTERS, _NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼½¾"
+_LATIN = re.compile("[\t\n\r -~\xa1-ſ]*")
+_LATIN_WORDS = re.compile(rf"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\s{_LETTERS}{_NUMBERS}]+")
 
 
-_RUNS = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
-
-
-class _Numbers(dict):
-    """Numbers keys in order of first appearance and lists the new ones."""
-
-    def __init__(self):
-        super().__init__()
-        self.fresh: list[str] = []
-
-    def __missing__(self, key: str) -> int:
-        number = self[key] = len(self)
-        self.fresh.append(key)
-        return number
+def _byte_symbols() -> dict[str, int]:
+    """The byte behind each character in which merge tables are written: visible ones stand for themselves."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in seen]
+    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
 class TextEncoder:
     """Encodes texts with one of the tokenizers library's JSON files, without special tokens."""
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.drops_spaces = self.raw("a b") == self.raw(" a  b ")
-        self._spelling = {ord(c): self._spelled(c) for c in _PLAIN}
-        self._parts: dict[str, bytes] = {}
-        self._clear()
+        with open(path, encoding="utf-8") as file:
+            layout = json.load(file)
+        self._special = [t["content"] for t in layout["added_tokens"]]
+        model, symbols = layout["model"], _byte_symbols()
+        self._end = model["end_of_word_suffix"] or ""
+        vocabulary = model["vocab"]
+        ids = np.zeros(len(vocabulary) + 1, np.int32)
+        ranks: dict[bytes, int] = {}
+
+        def add(token: str) -> None:
+            # the end of a word is a byte of its own, 0, which joins the byte before it first of all
+            word_end = bool(self._end) and token.endswith(self._end)
+            plain = token.removesuffix(self._end) if word_end else token
+            ids[len(ranks)] = vocabulary[token]
+            ranks[bytes(symbols[c] for c in plain) + b"\0" * word_end] = len(ranks)
+
+        for char in sorted(symbols, key=symbols.get):
+            add(char)
+        if self._end:
+            for char in sorted(symbols, key=symbols.get)[1:]:
+                add(char + self._end)
+        for merge in model["merges"]:
+            add("".join(merge.split(" ") if isinstance(merge, str) else merge))
+        self._ids = ids
+        self._merger = tiktoken.Encoding("merges", pat_str=r"[^\x00]+\x00" if self._end else _BYTE_PIECES,
+                                         mergeable_ranks=ranks, special_tokens={})
 
     def raw(self, text: str) -> list[int]:
         """Ids of one text straight from the tokenizer."""
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _spelled(self, char: str) -> str:
-        """How the merge table writes one character."""
-        normalizer, pre = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        char = normalizer.normalize_str(char) if normalizer else char
-        return "".join(piece for piece, _ in pre.pre_tokenize_str(char))
-
-    def _clear(self) -> None:
-        self._numbers = _Numbers()
-        if len(self._parts) > MAX_PIECES:
-            self._parts = {}
-        self._ids = np.zeros(0, np.int32)
-        self._ends = np.zeros(1, np.int64)
-
-    def _pieces(self, text: str) -> list[str]:
-        pieces = text.split(" ")
-        if self.drops_spaces:
-            return pieces
-        # every piece but the first keeps the space before it; after white space no cut is allowed
-        if any(run in text for run in _RUNS):
-            joined, held = [], pieces[0]
-            for piece in pieces[1:]:
-                if held and not held[-1].isspace():
-                    joined.append(held)
-                    held = " " + piece
-                else:
-                    held += " " + piece
-            return [*joined, held] if held else joined
-        return [pieces[0], *[" " + p for p in pieces[1:]]]
-
-    def _learn(self) -> None:
-        """Encode the pieces seen for the first time, by way of their words and punctuation runs."""
-        fresh = self._numbers.fresh
-        if not fresh:
-            return
-        tokenize, spelling, known = self.tokenizer.model.tokenize, self._spelling, self._parts
-        split, mixed = [], []
-        for piece in fresh:
-            parts = _PARTS.findall(piece)
-            if len("".join(parts)) != len(piece):
-                parts = [piece]
-                mixed.append(piece)
+    def _one(self, text: str) -> np.ndarray:
+        if any(token in text for token in self._special):
+            return np.array(self.raw(text), np.int32)
+        if self._end:
+            if "\0" in text:
+                return np.array(self.raw(text), np.int32)
+            if _LATIN.fullmatch(text):
+                words = _LATIN_WORDS.findall(text.lower())
             else:
-                for part in parts:
-                    if part not in known:
-                        known[part] = array("i", [token.id for token in tokenize(part.translate(spelling))]).tobytes()
-            split.append(parts)
-        for piece, coded in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
-            known[piece] = array("i", coded.ids).tobytes()
-        coded = [b"".join([known[part] for part in parts]) for parts in split]
-        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(coded), np.int32)])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(c) // 4 for c in coded])])
-        fresh.clear()
+                text = self.tokenizer.normalizer.normalize_str(text)
+                words = [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+            text = "\0".join([*words, ""])
+        elif len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
+            return np.array(self.raw(text), np.int32)
+        return self._ids[self._merger.encode_ordinary(text)] if text else np.zeros(0, np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, offsets: one more than texts)."""
-        if len(self._numbers) > MAX_PIECES:
-            self._clear()
-        number = self._numbers.__getitem__
-        coded = [np.fromiter(map(number, self._pieces(text)), np.int64) if text else np.zeros(0, np.int64)
-                 for text in texts]
-        self._learn()
-        pieces = np.concatenate(coded) if coded else np.zeros(0, np.int64)
-        starts, lengths = self._ends[pieces], self._ends[pieces + 1] - self._ends[pieces]
-        ends = np.cumsum(lengths)
-        where = np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        bounds = np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int64)
-        return self._ids[where], np.concatenate([[0], ends])[bounds]
+        coded = [self._one(text) for text in texts]
+        offsets = np.concatenate([[0], np.cumsum([len(c) for c in coded])]).astype(np.int64)
+        return np.concatenate([np.zeros(0, np.int32), *coded]), offsets
 
 
 @lru_cache(maxsize=4)
