@@ -56,7 +56,6 @@ def fingerprint(paths) -> str:
 
 
 _BY_FINGERPRINT = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
-_KNOWN = {path for paths in LAYOUTS for path in paths}
 
 
 def canonical_turns(df: DataFrame, conversation: str = "conv_id") -> DataFrame:
@@ -67,9 +66,11 @@ def canonical_turns(df: DataFrame, conversation: str = "conv_id") -> DataFrame:
     ties by role and text; repeated rows are turns of their own, and NULL is a
     conversation id like any other. NULL roles and texts become empty.
     """
-    paths = field_paths(df.select([c for c in df.columns if c != conversation]).schema) & _KNOWN
-    mapping = fingerprint(paths)
-    if mapping not in _BY_FINGERPRINT:
+    paths = field_paths(df.select([c for c in df.columns if c != conversation]).schema)
+    # what the table has of each layout's fields; the layout with the most fields counts
+    marks = [fingerprint(paths & set(layout)) for layout in sorted(LAYOUTS, key=len, reverse=True)]
+    mapping = next((m for m in marks if m in _BY_FINGERPRINT), None)
+    if mapping is None:
         raise ValueError(f"no mapping for a table with the fields {sorted(paths)}")
     turns = _BY_FINGERPRINT[mapping]
     if turns is None:

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.shingles import text_batches
+
 _STEPS = 1_000_000
 
 
@@ -13,6 +19,17 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def score_column(text: Column, score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What ``score`` gives for every text; only the texts leave the JVM, a few bytes at a time."""
+
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [score(b.column("text")) for b in text_batches([pa.record_batch([texts], names=["text"])])]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
+
+    return run(text)
+
+
 def training_documents(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """(text, label) of about ``max_rows`` labelled documents outside the held-out quarter.
 

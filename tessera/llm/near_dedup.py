@@ -63,11 +63,14 @@ def band_rows(percent: int) -> int:
     return 1
 
 
-def _with_sets(docs: DataFrame, width: int, payload: str) -> DataFrame:
-    """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles."""
+def _with_sets(docs: DataFrame, width: int, payload: str, pick=lambda batches: batches) -> DataFrame:
+    """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles.
+
+    ``pick`` may leave rows out before their texts are looked at.
+    """
 
     def run(batches):
-        for batch in text_batches(batches):
+        for batch in text_batches(pick(batches)):
             values, offsets = shingle_sets(*buffers(batch.column("text")), width)
             sets = [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             more = sets if payload == "shingles" else [row.tobytes() for row in sketches(values, offsets)]
@@ -76,14 +79,14 @@ def _with_sets(docs: DataFrame, width: int, payload: str) -> DataFrame:
                  pa.array(np.diff(offsets)), pa.array(more, pa.binary())],
                 names=[*kept, "set_key", "n_shingles", payload])
 
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "bit")]
     schema = docs.select(*kept, F.lit(b"").alias("set_key"), F.lit(0).cast("long").alias("n_shingles"),
                          F.lit(b"").alias(payload)).schema
     return docs.mapInArrow(run, schema)
 
 
-def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id may be in ``wanted``: all that are, and few others.
+def _wanted_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """Shingles of the rows of ``docs`` whose doc_id may be in ``wanted``: of all that are, and few others.
 
     The test is a bitmap of hashed ids, whose size is fixed, so texts that no one
     asks for are never shuffled.
@@ -99,9 +102,9 @@ def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in batches:
             bit = batch.column("bit").to_numpy()
             hit = shared.value[bit >> 5] >> (bit & 31).astype(np.uint32) & np.uint32(1)
-            yield batch.filter(pa.array(hit.astype(bool))).drop_columns("bit")
+            yield batch.filter(pa.array(hit.astype(bool)))
 
-    return docs.withColumn("bit", place).mapInArrow(pick, docs.schema)
+    return _with_sets(docs.withColumn("bit", place), width, "shingles", pick)
 
 
 def _links(percent: int):
@@ -177,12 +180,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_cl
         .select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks",
                 F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
         .join(first, "doc_id")))
-    full = _with_sets(_possible(texts, members), width, "shingles").select("doc_id", "shingles").join(members, "doc_id")
+    full = _wanted_sets(texts, members, width).select("doc_id", "shingles").join(members, "doc_id")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (full.select("family", "block", "doc_id", "sketch", "shingles", other.alias("other"))
              .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
     links = pairs.groupBy("family", "low", "high").applyInPandas(_links(percent), "a long, b long")
-    joined = connected_components(links, work, "links")
+    # texts of the same document belong together; such documents are few
+    several = (rows.where("n_shingles > 0").groupBy("doc_id").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b"))
+               .where("doc_id is not null and a <> b").select("doc_id"))
+    own = (rows.where("n_shingles > 0").select("doc_id", "set_key").join(several, "doc_id")
+           .join(classes.select("set_key", F.col("doc_id").alias("a")), "set_key").select("a", F.col("doc_id").alias("b")))
+    joined = connected_components(links.union(own.where("a is not null")), work, "links")
     # a class of one document without links is its own component and needs no lookup
     named = (classes.join(joined, classes.doc_id == joined.node, "left").where("copies > 1 or component is not null")
              .select("set_key", F.coalesce("component", "doc_id").alias("found")))

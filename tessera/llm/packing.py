@@ -114,34 +114,35 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     ship_package(spark)
     work = Workspace(spark, "packing")
-    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_row")]
-    rows = work.save("pieces", pieces.select(*kept, F.monotonically_increasing_id().alias("_row")))
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    # the given columns stay together in one, so none of them clashes with those added here
+    rows = work.save("pieces", pieces.select(F.struct(*kept).alias("piece"), F.col("length").cast("long").alias("length"),
+                                             F.monotonically_increasing_id().alias("row")))
     # a row's rank among its length: rows of earlier parts plus its number within its part
-    part = F.shiftright("_row", 33)
-    by_part = work.save("counts", rows.groupBy("length", part.alias("_part")).agg(F.count("*").alias("_rows")))
-    counts = {r[0]: r[1] for r in by_part.groupBy("length").agg(F.sum("_rows")).collect()}
+    part = F.shiftright("row", 33)
+    by_part = work.save("counts", rows.groupBy("length", part.alias("part")).agg(F.count("*").alias("rows")))
+    counts = {r[0]: r[1] for r in by_part.groupBy("length").agg(F.sum("rows")).collect()}
     if any(n is None or not 1 <= n <= capacity for n in counts):
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
     runs = sorted(sweep(counts, capacity))
-    before = by_part.select("length", "_part", (F.sum("_rows").over(
-        Window.partitionBy("length").orderBy("_part")) - F.col("_rows")).alias("_before"))
-    ranked = (rows.withColumn("_part", part)
-              .withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")))
-              .join(before, ["length", "_part"])
-              .withColumn("_rank", F.col("_rank") - 1 + F.col("_before")))
+    before = by_part.select("length", "part", (F.sum("rows").over(
+        Window.partitionBy("length").orderBy("part")) - F.col("rows")).alias("before"))
+    place_in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("row"))
+    ranked = (rows.withColumn("part", part).withColumn("place", place_in_part).join(before, ["length", "part"])
+              .select("piece", "length", (F.col("place") - 1 + F.col("before")).alias("rank")))
     plan = spark.sparkContext.broadcast(np.array(runs, np.int64).reshape(-1, 5))
 
     def place(batches):
         length, rank, each, first, offset = plan.value.T
         key = length * (1 << 48) + rank
         for batch in batches:
-            n, r = (batch.column(c).to_numpy() for c in ("length", "_rank"))
+            n, r = (batch.column(c).to_numpy() for c in ("length", "rank"))
             run = np.searchsorted(key, n * (1 << 48) + r, side="right") - 1
             inside = r - rank[run]
             yield pa.record_batch(
-                [*(batch.column(c) for c in kept), pa.array(first[run] + inside // each[run]),
+                [batch.column("piece"), pa.array(first[run] + inside // each[run]),
                  pa.array(offset[run] + inside % each[run] * n)],
-                names=[*kept, "sequence_id", "offset"])
+                names=["piece", "sequence_id", "offset"])
 
-    schema = rows.select(*kept, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    return ranked.withColumn("length", F.col("length").cast("long")).select(*kept, "_rank").mapInArrow(place, schema)
+    schema = rows.select("piece", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    return ranked.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")

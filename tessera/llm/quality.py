@@ -13,10 +13,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from tessera.llm.labelled import training_documents
+from tessera.llm.labelled import score_column, training_documents
 from tessera.llm.shingles import buffers, mix64, text_batches, word_hashes
 from tessera.workers import ship_package
 
@@ -160,19 +159,16 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows:
     return fit(x[order], rows.y.to_numpy()[order])
 
 
-def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``quality_score`` (0 to 1) to every row; only ``text`` is looked at, NULL as empty.
+def quality_score(docs: DataFrame, model: AdditiveModel) -> Column:
+    """The quality (0 to 1) of the whole ``text`` of every row of ``docs``, NULL as empty."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return score_column(docs["text"], lambda texts: shared.value.score(features(texts)))
 
-    All columns are kept, and one already named quality_score is replaced.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
-    kept = docs.drop("quality_score")
 
-    def score(batches):
-        for batch in text_batches(batches):
-            scores = shared.value.score(features(batch.column("text")))
-            yield pa.record_batch([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "quality_score"])
+def with_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add :func:`quality_score` as a column to every row.
 
-    return kept.mapInArrow(score, kept.select("*", F.lit(0.0).alias("quality_score")).schema)
+    All other columns are kept, and one already named quality_score is replaced.
+    """
+    return docs.withColumn("quality_score", quality_score(docs, model))

@@ -57,8 +57,9 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, bucket_rows:
     """
     spark = df.sparkSession
     work = Workspace(spark, "shards")
-    kept = [c for c in df.columns if c not in ("shard", "slot", "_row")]
-    rows = work.save("rows", df.select(*kept, F.monotonically_increasing_id().alias("_row")))
+    kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
+    # the given columns stay together in one, so none of them clashes with those added here
+    rows = work.save("rows", df.select(F.struct(*kept).alias("given"), F.monotonically_increasing_id().alias("_row")))
     narrow = rows.select("_row", F.shiftright("_row", 33).alias("_part"))
     sizes = sorted((r[0], r[1]) for r in narrow.groupBy("_part").count().collect())  # one row per partition
     total = sum(n for _, n in sizes)
@@ -81,4 +82,4 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, bucket_rows:
     within = F.row_number().over(Window.partitionBy("shard", "_bucket").orderBy("_key", "_row"))
     slots = (dealt.withColumn("_within", within).join(before, ["shard", "_bucket"])
              .select("_row", "shard", (F.col("_before") + F.col("_within") - 1).alias("slot")))
-    return rows.join(slots, "_row").select(*kept, "shard", "slot")
+    return rows.join(slots, "_row").select("given.*", "shard", "slot")

@@ -17,15 +17,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.labelled import training_documents
+from tessera.llm.labelled import score_column, training_documents
 from tessera.llm.shingles import buffers, hash_spans, mix64, text_batches, word_spans
 from tessera.workers import ship_package
 
 TRAINING_ROWS = 6_000
 """Labelled documents used to train the network; scoring covers every document."""
+TRAINING_BYTES = 65_536
+"""Longer documents are not trained on, since the driver holds the texts of the sample."""
 WINDOW, STRIDE = 32, 16
 HIDDEN, EMBEDDING, PROFILE = 8, 8, 8
 PREFIXES = (4, 6)
@@ -254,13 +256,14 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 120,
         seed: int = 0) -> Network:
     """Train on whole documents with 0/1 labels."""
     rng = np.random.default_rng(seed)
-    if len(np.unique(labels)) < 2:  # nothing to tell apart: every score is near the one label
+    slices = [texts.slice(i, 200) for i in range(0, len(texts), 200)]
+    forms = [f for part in slices for f in _document_forms(read_words(part))]
+    told = labels[np.array([len(f) > 0 for f in forms], bool)]
+    if len(np.unique(told)) < 2:  # nothing to tell apart: every score is near the one label of the texts with words
         network = Network(np.zeros(0, np.uint64), np.zeros(0, np.float32), seed)
         network.weights["output"][:] = 0
-        network.weights["bias"][:] = 4 if len(labels) and labels[0] else -4
+        network.weights["bias"][:] = 4 if len(told) and told[0] else -4
         return network
-    slices = [texts.slice(i, 200) for i in range(0, len(texts), 200)]
-    forms = [f for part in slices for f in _document_forms(read_words(part))]
     network = Network(*_leanings(np.concatenate(forms), np.repeat(labels, [len(f) for f in forms]), labels.mean()), seed)
     del forms
     read = []  # compact: the words of all training documents stay in memory
@@ -290,25 +293,25 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 4, steps: int = 120,
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Network:
     """Train on a bounded sample of labelled documents (see :mod:`tessera.llm.labelled`)."""
-    rows = training_documents(docs, labels, label, max_rows).toPandas()
+    rows = training_documents(docs, labels, label, max_rows)
+    rows = rows.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES).toPandas()
     rows = rows.assign(text=rows.text.fillna("")).sort_values(["label", "text"], kind="stable")
     return fit(pa.array(rows.text, pa.large_string()), rows.label.to_numpy())
 
 
-def with_toxicity(docs: DataFrame, network: Network) -> DataFrame:
-    """Add ``toxicity_score`` (0 to 1) to every row; only ``text`` is looked at, NULL as empty.
+def toxicity_score(docs: DataFrame, network: Network) -> Column:
+    """The toxicity (0 to 1) of the whole ``text`` of every row of ``docs``, NULL as empty.
 
-    All windows of the whole text are scored. A text without words scores 0. All
-    columns are kept, and one already named toxicity_score is replaced.
+    All windows of a text are scored. A text without words scores 0.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(network)
-    kept = docs.drop("toxicity_score")
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    return score_column(docs["text"], lambda texts: shared.value.score(texts))
+
 
-    def score(batches):
-        for batch in text_batches(batches):
-            scores = pa.array(shared.value.score(batch.column("text")), pa.float64())
-            yield pa.record_batch([*batch.columns, scores], names=[*batch.schema.names, "toxicity_score"])
+def with_toxicity(docs: DataFrame, network: Network) -> DataFrame:
+    """Add :func:`toxicity_score` as a column to every row.
 
-    return kept.mapInArrow(score, kept.select("*", F.lit(0.0).alias("toxicity_score")).schema)
+    All other columns are kept, and one already named toxicity_score is replaced.
+    """
+    return docs.withColumn("toxicity_score", toxicity_score(docs, network))

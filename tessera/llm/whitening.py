@@ -9,6 +9,7 @@ product projects every row on the scaled eigenvectors.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -85,7 +86,7 @@ def whiten(vectors: DataFrame, components: int = 32) -> DataFrame:
         .select("index", "vec_id", F.transform("exact", lambda d: d / F.lit(float(total))).alias("values"),
                 F.aggregate("exact", F.lit(0).cast("long"), lambda done, d: done + d * d).alias("deviation"))))
 
-    matrix = _matrix(centred, width)
+    matrix = _matrix(centred, width).persist(StorageLevel.MEMORY_AND_DISK)  # read for the scatter and for the projection
     variances, axes = np.linalg.eigh(_scatter(matrix) / total)
     order = np.argsort(-variances, kind="stable")
     order = order[(variances[order] > 0) & (variances[order] > variances.max() * LEAST_VARIANCE)][:components]

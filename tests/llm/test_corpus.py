@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import chat, quality, sharding, toxicity
+from tessera.llm import chat, near_dedup, packing, quality, sharding, toxicity
 from tessera.llm.labelled import held_out
 
 
@@ -103,3 +103,39 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, sf001):
     twice = small.unionByName(small.withColumn("doc_id", F.col("doc_id") + 100_000))
     kept = corpus_pipeline.drop_near_duplicates(spark, twice, sf001)
     assert kept.columns == docs.columns and kept.where("doc_id >= 100000").count() == 0
+
+
+def test_pipeline_stages_on_odd_rows(spark, sf001):
+    words = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, words), (2, words), (2, "another text of this document"), (3, "twice the same"), (3, "twice the same"),
+            (None, "twice the same"), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*r, "x", 0.5) for r in rows], "doc_id long, text string, row string, quality_score double")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.coalesce(1), sf001)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        map(str, docs.limit(0).select("doc_id", "text").union(spark.createDataFrame(
+            [rows[0], rows[2], rows[3], rows[6], rows[7]], "doc_id long, text string")).collect()))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_toxic):
+        assert stage(spark, docs, sf001).columns == docs.columns and stage(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_training_texts_without_letters():
+    for toxic in ("123 !", "word again"):
+        texts = pa.array(["12 34", toxic, "!!", None, ""], pa.large_string())
+        scores = toxicity.fit(texts, np.array([0, 1, 0, 0, 0])).score(pa.array(["some words", "1"]))
+        assert ((scores >= 0) & (scores <= 1)).all()
+
+
+def test_extra_columns_keep_their_values(spark):
+    names = ["_row", "_part", "_rank", "_before", "Shard", "row", "piece", "given", "length"]
+    rows = spark.range(40).select(*(F.col("id").alias(n) if n != "length" else (F.col("id") % 7 + 1).alias(n) for n in names))
+    for got, gone in ((packing.best_fit(rows, 8), set()), (sharding.shuffle_into_shards(rows, 4), {"Shard"})):
+        assert set(names) - gone <= set(got.columns)
+        assert sorted(r["_part"] for r in got.collect()) == sorted(r["_row"] for r in got.collect()) == list(range(40))
+    table = spark.createDataFrame([(1, "a", "b", "c")], "conv_id long, prompt string, response string, text string")
+    assert [tuple(t) for t in chat.canonical_turns(table).first().turns] == [("user", "a"), ("assistant", "b")]
+
+
+def test_texts_of_one_document_share_a_component(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l")], "doc_id long, text string")
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {1}
