@@ -18,25 +18,37 @@ from tessera.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Every row is judged by its text alone, NULL as empty; repeated rows fare alike.
+    """
     model = quality.train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.with_quality(docs, model).where(F.col("quality_score") >= QUALITY_LIMIT).drop("quality_score")
+    return docs.where(quality.quality_score(docs, model) >= QUALITY_LIMIT)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity network accepts."""
+    """Documents that the toxicity network accepts.
+
+    Every row is judged by its text alone; NULL and texts without words are accepted.
+    """
     network = toxicity.train(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return toxicity.with_toxicity(docs, network).where(F.col("toxicity_score") < TOXICITY_LIMIT).drop("toxicity_score")
+    return docs.where(toxicity.toxicity_score(docs, network) < TOXICITY_LIMIT)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each group of near-duplicates."""
-    dropped = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row, the first in the order of the table, of each group of near-duplicates.
+
+    Rows are told apart by their place, not by doc_id, so of repeated rows one stays,
+    and of a doc_id with several texts all that are new. Rows without words stay.
+    """
+    work = Workspace(spark, "distinct-documents")
+    rows = work.save("rows", docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    found = near_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    return rows.join(found.where(~F.col("kept")).select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of 4096."""
+    """Token ids of all documents, packed into sequences of 4096; NULL texts and repeated rows are documents too."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.best_fit(packing.token_pieces(docs, path, 1, 4096), 4096)
 
