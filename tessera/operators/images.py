@@ -52,43 +52,34 @@ def _pixel_list(arrays: list, dtype=pa.int32()) -> pa.Array:
                                     mask=mask)
 
 
-def _decoder(size: int):
+def _decoder(sizes: tuple[int, ...]):
     def decode(batches):
         for batch in batches:
-            data = batch.column("content").to_pylist()
-            reasons, hs, ws, chs, outs = [], [], [], [], []
-            for content in data:
+            found = []  # row of the batch, reason, height, width, channels, side, pixels
+            for row, content in enumerate(batch.column("content").to_pylist()):
                 reason, pixels, channels = classify_bytes(content)
-                reasons.append(reason)
-                if reason is None:
-                    h, w = pixels.shape[:2]
-                    grey = imaging.to_grey(pixels)
-                    outs.append(imaging.resize_bilinear(grey, size, size).reshape(-1).astype(np.int32))
-                    hs.append(h)
-                    ws.append(w)
-                    chs.append(channels)
-                else:
-                    outs.append(None)
-                    hs.append(None)
-                    ws.append(None)
-                    chs.append(None)
-            ok = [r is None for r in reasons]
+                if reason is not None:
+                    found.append((row, reason, None, None, None, None, None))
+                    continue
+                grey = imaging.to_grey(pixels)
+                for size in sizes:
+                    resized = imaging.resize_bilinear(grey, size, size).reshape(-1).astype(np.int32)
+                    found.append((row, None, *pixels.shape[:2], channels, size, resized))
+            rows, reasons, heights, widths, channels, sides, outs = zip(*found) if found else [()] * 7
+            given = batch.select(["source", "file_id", "archive_id", "folder", "digest"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([
-                batch.column("source"), batch.column("file_id"), batch.column("archive_id"),
-                batch.column("folder"), batch.column("digest"), pa.array(reasons, pa.string()),
-                pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(chs, pa.int32()),
-                pa.array([size if o else None for o in ok], pa.int32()),
-                pa.array([size if o else None for o in ok], pa.int32()),
-                _pixel_list(outs)], schema=_DECODED_ARROW)
+                *given.columns, pa.array(reasons, pa.string()), pa.array(heights, pa.int32()),
+                pa.array(widths, pa.int32()), pa.array(channels, pa.int32()), pa.array(sides, pa.int32()),
+                pa.array(sides, pa.int32()), _pixel_list(list(outs))], schema=_DECODED_ARROW)
     return decode
 
 
-def decode_entries(entries: DataFrame, size: int = 64) -> DataFrame:
-    """Decode (source, file_id, archive_id, path, content) entries into grey size x size images.
+def decode_entries(entries: DataFrame, *sizes: int) -> DataFrame:
+    """Decode (source, file_id, archive_id, path, content) entries into grey square images.
 
-    Every entry gives one row: ``reason`` is NULL for an image, else 'empty',
-    'not_png' or 'corrupt'. ``folder`` is the first path segment and
-    ``digest`` the SHA-256 of the bytes, both computed by Spark.
+    An image gives one row per side length in ``sizes``; any other entry gives one row
+    with the ``reason``: 'empty', 'not_png' or 'corrupt'. ``folder`` is the first path segment
+    and ``digest`` the SHA-256 of the bytes, both computed by Spark.
     """
     from tessera.workers import ship_package
     ship_package(entries.sparkSession)
@@ -96,7 +87,7 @@ def decode_entries(entries: DataFrame, size: int = 64) -> DataFrame:
         "source", "file_id", "archive_id",
         F.split_part(F.col("path"), F.lit("/"), F.lit(1)).alias("folder"),
         F.sha2(F.col("content"), 256).alias("digest"), "content")
-    return prepared.mapInArrow(_decoder(size), DECODED_SCHEMA)
+    return prepared.mapInArrow(_decoder(sizes), DECODED_SCHEMA)
 
 
 def pixel_sum(pixels: Column) -> Column:

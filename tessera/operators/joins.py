@@ -18,16 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+def keep_ids(df: DataFrame, ids: DataFrame, *key: str) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``ids`` (semi join)."""
-    return df.join(ids.select(key), key, "left_semi")
+    return df.join(ids.select(*key), list(key), "left_semi")
 
 
-def remove_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+def remove_ids(df: DataFrame, ids: DataFrame, *key: str) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``ids`` (anti join)."""
-    return df.join(ids.select(key), key, "left_anti")
+    return df.join(ids.select(*key), list(key), "left_anti")
 
 
-def gather_ids(ids: DataFrame, df: DataFrame, key: str) -> DataFrame:
+def gather_ids(ids: DataFrame, df: DataFrame, *key: str) -> DataFrame:
     """Rows of ``df`` fetched by key; a repeated id repeats the row."""
-    return ids.join(df, key, "inner")
+    return ids.join(df, list(key), "inner")

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, profile
 from tessera.operators import regression as rg
+from tessera.operators.exact_fits import exact_fits
 from tessera.operators.sampling import seeded_split
 from tessera.plans.posts import (FEATURES, HOLDOUT_SEEDS, RARE_HOURS, RARE_TYPES, SPLIT_SEED,
                                  TARGET, TEST_SHARE, ingest_posts)
 from tessera.session import materialize
+from tessera.sources.versioned import publish, read_published, results_dir
 
 MODEL_COLUMNS = FEATURES + [TARGET]
 LEARNING_RATE = 0.1
@@ -47,7 +49,7 @@ def modelling_stages(spark: SparkSession, tables_dir: str) -> Stages:
     complete = clean
     for c in MODEL_COLUMNS:
         complete = complete.filter(F.col(c).isNotNull())
-    complete = materialize(complete.select("post_id", *MODEL_COLUMNS))
+    complete = materialize(complete.select("post_id", "page_id", *MODEL_COLUMNS))
     clipped, info = cleaning.sigma_clip(complete, TARGET, 3.0)
     excluded = cleaning.exclude_values(clipped, {"post_hour": RARE_HOURS, "type": RARE_TYPES})
     return Stages(complete, clipped, excluded, info)
@@ -195,10 +197,9 @@ class SeedModels:
     fits: dict                # seed -> Fit
 
 
-def fit_seeds(spark: SparkSession, tables_dir: str, seeds: list[int]) -> SeedModels:
+def fit_seeds(spark: SparkSession, tables_dir: str, seeds: list[int], stages: Stages | None = None) -> SeedModels:
     """Split, z-score with train statistics and fit the three models, per seed."""
-    stages = modelling_stages(spark, tables_dir)
-    rows = split_rows(stages, seeds)
+    rows = split_rows(stages or modelling_stages(spark, tables_dir), seeds)
     stats = column_stats(rows.filter(F.col("split") == "train"), "seed", MODEL_COLUMNS)
     framed = z_frame(rows, "seed", stats)
     moments = rg.moment_matrices(framed, MOMENT_COLS, ["seed", "split"])
@@ -219,13 +220,68 @@ def _count(models: SeedModels, seed: int, split: str) -> int:
 
 
 def post_engagement_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test sizes and raw-unit MSE of the three models, seed 42."""
+    """Train and test sizes and raw-unit MSE of the three models, seed 42.
+
+    Publishes them with the coefficients in raw units and the test predictions.
+    """
     models = fit_seeds(spark, tables_dir, [SPLIT_SEED])
     rows = [(m, _count(models, SPLIT_SEED, "train"), _count(models, SPLIT_SEED, "test"),
              _raw_mse(models, SPLIT_SEED, "train", m), _raw_mse(models, SPLIT_SEED, "test", m))
             for m in MODELS]
-    return spark.createDataFrame(rows, "model STRING, n_train BIGINT, n_test BIGINT, "
-                                       "train_mse DOUBLE, test_mse DOUBLE")
+    errors = spark.createDataFrame(rows, "model STRING, n_train BIGINT, n_test BIGINT, train_mse DOUBLE, test_mse DOUBLE")
+    terms = {m: raw_terms(models.fits[SPLIT_SEED], m) or {} for m in MODELS if SPLIT_SEED in models.fits}
+    root = results_dir(spark, tables_dir, "post_engagement_regression")
+    version = publish(spark, root, {
+        "errors": errors, "coefficients": _coefficients(spark, terms),
+        "predictions": models.rows.filter(F.col("split") == "test").select(
+            "post_id", F.explode(F.array(*(F.struct(F.lit(m).alias("model"), predict_expr(t).alias("predicted"))
+                                           for m, t in terms.items() if t))).alias("p")).select("post_id", "p.*")
+        if any(terms.values()) else spark.createDataFrame([], "post_id BIGINT, model STRING, predicted DOUBLE")})
+    return read_published(spark, root, "errors", version)
+
+
+def _coefficients(spark: SparkSession, terms: dict) -> DataFrame:
+    return spark.createDataFrame([(m, name, value) for m, t in terms.items() for name, value in t.items()],
+                                 "model STRING, term STRING, coefficient DOUBLE")
+
+
+def page_interaction_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact least-squares coefficients of every page's interactions on the seven post features.
+
+    Likes grow with the months, so within a page the two are nearly collinear; see
+    :mod:`tessera.operators.exact_fits` for how that is solved. Publishes the coefficients.
+    """
+    rows = modelling_stages(spark, tables_dir).excluded
+    fits = exact_fits(rows, "page_id", FEATURES, TARGET).withColumnRenamed("rows", "posts")
+    root = results_dir(spark, tables_dir, "page_interaction_models")
+    return read_published(spark, root, "coefficients", publish(spark, root, {"coefficients": fits}))
+
+
+def forecast_post_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected interactions of every clean post with complete features, measured or not.
+
+    The model with the lowest mean test error over the three holdout splits is refitted on
+    all modelling rows. Publishes the predictions and the model's coefficients.
+    """
+    stages = modelling_stages(spark, tables_dir)
+    trials = fit_seeds(spark, tables_dir, HOLDOUT_SEEDS, stages)
+    errors = {m: [_raw_mse(trials, s, "test", m) for s in trials.fits] for m in MODELS}
+    known = {m: sum(e) / len(e) for m, e in errors.items() if e and None not in e}
+    if not known:
+        raise ValueError("too few complete posts to fit a model")
+    chosen = min(sorted(known), key=known.get)
+    everything = stages.excluded.withColumn("fit", F.lit(0))
+    stats = column_stats(everything, "fit", MODEL_COLUMNS)
+    moments = rg.moment_matrices(z_frame(everything, "fit", stats), MOMENT_COLS)
+    terms = raw_terms(fit_models(moments[()][1], stats[0]), chosen)
+    posts = ingest_posts(spark, tables_dir).dropna(subset=FEATURES)
+    actual = F.col(TARGET).cast("double")
+    predictions = posts.select("post_id", F.lit(chosen).alias("model"), actual.alias("actual"), predict_expr(terms).alias("predicted"))
+    root = results_dir(spark, tables_dir, "forecast_post_interactions")
+    version = publish(spark, root, {
+        "model": _coefficients(spark, {chosen: terms}),
+        "predictions": predictions.withColumn("residual", F.col("actual") - F.col("predicted"))})
+    return read_published(spark, root, "predictions", version)
 
 
 def compare_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tessera.operators import cleaning, profile
 from tessera.operators.sampling import seeded_split
 from tessera.session import materialize
-from tessera.sources.tables import read_table
+from tessera.sources.tables import POSTS_SCHEMA, read_csv_rows, read_table
+from tessera.sources.versioned import publish, read_published, results_dir
 
 POST_COLUMNS = ["post_id", "page_id", "page_total_likes", "type", "category", "post_month",
                 "post_weekday", "post_hour", "paid", "total_reach", "total_interactions",
@@ -76,6 +77,30 @@ def post_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined_posts(read_table(spark, tables_dir, "posts"))
 
 
+def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the clean posts and the quarantine as one new version and return the posts."""
+    checked = materialize(checked_latest_exports(read_table(spark, tables_dir, "posts")))
+    valid = F.col("fail_column").isNull()
+    root = results_dir(spark, tables_dir, "posts")
+    version = publish(spark, root, {
+        "posts": checked.filter(valid).select(*POST_COLUMNS),
+        "quarantine": checked.filter(~valid).select("post_id", "fetched_at", F.col("fail_column").alias("column"),
+                                                    F.col("fail_value").alias("value"))})
+    return read_published(spark, root, "posts", version)
+
+
+def publish_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the same version as :func:`publish_posts` and return the quarantine."""
+    publish_posts(spark, tables_dir)
+    return read_published(spark, results_dir(spark, tables_dir, "posts"), "quarantine")
+
+
+def load_posts_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Read post exports from headed CSV files; unreadable lines go to a quarantine table beside the posts in ``root``."""
+    rows, rejected = read_csv_rows(spark, path, POSTS_SCHEMA)
+    return read_published(spark, root, "posts", publish(spark, root, {"posts": rows, "quarantine": rejected}))
+
+
 def clean_posts_materialized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts written to the checkpoint folder, for jobs that scan them repeatedly."""
     return materialize(ingest_posts(spark, tables_dir))

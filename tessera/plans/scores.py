@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import logits as lg
 from tessera.operators.joins import broadcast_if_small
+from tessera.operators.running import running_sums
+from tessera.session import materialize
 from tessera.sources.tables import read_table
 
 BINARY_MODELS = ["linear", "cnn", "cnn_deep", "svc_poly", "svc_rbf"]
@@ -119,6 +121,27 @@ def precision_recall_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
                          _ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
+def recall_threshold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of each binary model on test rows, at every threshold that changes them.
+
+    Rows with a logit of at least the threshold count as unhealthy. Rows without a usable
+    logit are wrong at every threshold.
+    """
+    judged = judged_scores(spark, tables_dir).filter(F.col("model").isin(BINARY_MODELS) & (F.col("split") == "test"))
+    sick = F.col("truth") == 1
+    # adding 0.0 turns -0.0 into 0.0
+    counts = judged.groupBy("model", "seed", F.when(F.col("usable"), F.col("logits")[0] + F.lit(0.0)).alias("threshold")).agg(
+        F.count_if(sick).alias("tp"), F.count_if(~sick).alias("fp"))
+    counts = materialize(counts)
+    fixed = counts.groupBy("model", "seed").agg(
+        F.sum("tp").alias("sick"), F.coalesce(F.sum(F.when(F.col("threshold").isNull(), F.col("fp"))), F.lit(0)).alias("lost"))
+    curve = running_sums(counts.filter(F.col("threshold").isNotNull()), ["model", "seed"], F.desc("threshold"), ["tp", "fp"])
+    return (curve.join(F.broadcast(fixed), ["model", "seed"])  # one row per model and seed
+            .withColumn("fp", F.col("fp") + F.col("lost")).withColumn("fn", F.col("sick") - F.col("tp"))
+            .select("model", "seed", "threshold", "tp", "fp", "fn", _ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+                    _ratio(F.col("tp"), F.col("sick")).alias("recall")))
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True-by-predicted counts of the four-class model, zero cells included."""
     judged = judged_scores(spark, tables_dir).filter(F.col("model") == MULTICLASS_MODEL)

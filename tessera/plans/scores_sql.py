@@ -165,3 +165,13 @@ SELECT te.seed, te.file_id AS test_file_id, tr.train_file_id, te.folder = trf.fo
 FROM p te JOIN tr ON tr.seed = te.seed AND tr.digest = te.digest
 JOIN f trf ON trf.file_id = tr.train_file_id
 WHERE te.split = 'test'"""
+
+RECALL_THRESHOLD_CURVE_SQL = f"""WITH {JUDGED_CTE},
+b AS (SELECT model, seed, truth, CASE WHEN usable THEN logits[1] + 0.0 END AS logit
+      FROM judged WHERE model IN {BINARY} AND split = 'test'),
+t AS (SELECT DISTINCT model, seed, logit AS threshold FROM b WHERE logit IS NOT NULL),
+c AS (SELECT model, seed, threshold, count(*) FILTER (WHERE truth = 1 AND logit >= threshold) AS tp,
+             count(*) FILTER (WHERE truth = 0 AND coalesce(logit >= threshold, true)) AS fp,
+             count(*) FILTER (WHERE truth = 1 AND coalesce(logit < threshold, true)) AS fn
+      FROM t JOIN b USING (model, seed) GROUP BY ALL)
+SELECT *, tp / (tp + fp) AS precision, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall FROM c"""

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import hash_unit
 from tessera.operators import images as im
-from tessera.operators.joins import broadcast_if_small
+from tessera.operators.joins import broadcast_if_small, gather_ids, remove_ids
 from tessera.operators.sampling import epoch_batches as cut_epoch_batches
 from tessera.operators.sampling import rebalance_classes, seeded_split
 from tessera.session import materialize
 from tessera.sources.archives import expand_archives
+from tessera.sources.image_folders import read_image_folders
 from tessera.sources.tables import read_table, table_path
-from tessera.sources.versioned import input_state
+from tessera.sources.versioned import input_state, publish, read_published, results_dir
 
 SIZE = 64
 SPLIT_SEED = 0
@@ -114,6 +115,26 @@ def xray_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select("source", "reason").unionByName(bad)
 
 
+def publish_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the image table and the rejects as one new version and return the images."""
+    root = results_dir(spark, tables_dir, "images")
+    version = publish(spark, root, {"images": ingest_xray_images(spark, tables_dir),
+                                    "rejects": xray_reject_report(spark, tables_dir)})
+    return read_published(spark, root, "images", version)
+
+
+def load_image_folders(spark: SparkSession, folders: dict[str, int], sides: tuple[int, ...], root: str) -> DataFrame:
+    """Read class folders (path -> label) into grey images of each side length.
+
+    Publishes the images, and the files that are none with the reason, under ``root``.
+    """
+    found = materialize(read_image_folders(spark, folders, sides))
+    version = publish(spark, root, {
+        "images": found.filter(F.col("reason").isNull()).drop("reason"),
+        "rejects": found.filter(F.col("reason").isNotNull()).select("source", "label", "reason")})
+    return read_published(spark, root, "images", version)
+
+
 def image_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images per class, channel count and original size."""
     return (decoded_images(spark, tables_dir)
@@ -235,6 +256,27 @@ def rebalance_image_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebalanced_training_items(spark, tables_dir).select("source", "label", "copy_no")
 
 
+def balanced_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rebalanced training items with their standardized pixels, without brightness outliers among the items.
+
+    Brightness is judged on sums, one number per image; the pixels of what remains are
+    fetched last. All copies of an image have the same sum, so they stay or go together.
+    """
+    clean = clean_split_images(spark, tables_dir).filter(F.col("split") == "train")
+    mean, sd = pixel_moments(clean)
+    items = materialize(rebalance_classes(clean.select("source", "label"), "label", "source", REBALANCE_TARGETS,
+                                          seed=AUGMENT_SEED).select("source", "label", "copy_no"))
+    scaled = im.standardize(F.col("pixels"), mean, sd) if sd else F.lit(None).cast("array<double>")
+    sums = clean.select("source", F.aggregate(scaled, F.lit(0.0), lambda done, x: done + x).alias("total"))
+    judged = materialize(gather_ids(items, sums, "source"))
+    st = judged.agg(F.avg("total").alias("mean"), F.stddev_pop("total").alias("sd")).first()
+    outliers = judged.filter(F.abs(F.col("total") - F.lit(st["mean"])) > OUTLIER_SIGMAS * F.lit(st["sd"]))
+    kept = broadcast_if_small(remove_ids(items, outliers, "source", "copy_no"))
+    filled = gather_ids(kept, clean.select("source", "pixels"), "source").select("source", "copy_no", "label", scaled.alias("pixels_z"))
+    root = results_dir(spark, tables_dir, "balanced_training_set")
+    return read_published(spark, root, "items", publish(spark, root, {"items": filled}))
+
+
 def epoch_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh seeded order of the rebalanced items per epoch, in batches of 64."""
     items = materialize(rebalanced_training_items(spark, tables_dir).select("source", "copy_no"))

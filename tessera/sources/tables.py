@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import materialize
+
 POSTS_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
     T.StructField("page_id", T.LongType()),
@@ -90,6 +93,22 @@ def read_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(folder)
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read headed CSV files with a declared schema (no inference pass over the data)."""
-    return spark.read.schema(schema).option("header", str(header).lower()).option("mode", "FAILFAST").csv(path)
+def read_csv_rows(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """(rows of headed CSV files in the types of ``schema``, lines that cannot be read as such).
+
+    Columns are found by name in the header, which all files share; others, nameless ones
+    included, are left out. An empty field is NULL. A line with a value that does not fit its
+    type, or with fields missing or left over, is set aside whole as ``line``. The files are
+    parsed once, all columns together, because a parser that skips columns also skips their errors.
+    """
+    header = spark.read.option("header", "true").csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in {path}")
+    known = {field.name: field for field in schema.fields}
+    fields = [known.get(name, T.StructField(name, T.StringType())) for name in header]
+    parsed = materialize(
+        spark.read.schema(T.StructType([*fields, T.StructField("_line", T.StringType())]))
+        .options(header="true", mode="PERMISSIVE", columnNameOfCorruptRecord="_line").csv(path))
+    return (parsed.where("_line is null").select(*schema.names),
+            parsed.where("_line is not null").select(F.col("_line").alias("line")))

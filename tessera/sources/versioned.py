@@ -3,14 +3,20 @@
 A table lives under ``<root>/<name>/`` as ``v=<number>`` folders. A version
 counts once its writer has committed it (Spark's ``_SUCCESS`` marker), so
 readers never see a half-written table, and rewriting the same version
-number is idempotent. Paths go through Hadoop's FileSystem API, so they
+number is idempotent. A version may also hold several tables, which become
+current together. Paths go through Hadoop's FileSystem API, so they
 may be on HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import checkpoint_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -63,3 +69,39 @@ def read_current(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(table_dir, v))
+
+
+def results_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Where ``job`` publishes its results for the tables in ``tables_dir``.
+
+    Below the folder named by ``spark.tessera.results``, else below the checkpoint folder.
+    """
+    root = spark.conf.get("spark.tessera.results", None) or f"{checkpoint_root(spark).rstrip('/')}/results"
+    return f"{root.rstrip('/')}/{job}/{hashlib.md5(os.path.normpath(tables_dir).encode()).hexdigest()[:12]}"
+
+
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
+    """Write all ``tables`` as the next version under ``root`` and make them current in one step.
+
+    The version counts from the moment its marker exists, which is created after the last
+    table is written. A run that stops earlier leaves the version before it current, and its
+    unfinished folder is never read; a later run takes a number of its own. Old versions stay
+    for readers that still use them. Returns the version.
+    """
+    fs, folder = _fs(spark, root)
+    taken = [int(st.getPath().getName()[2:]) for st in (fs.listStatus(folder) if fs.exists(folder) else [])
+             if st.getPath().getName().startswith("v=")]
+    version = max(taken, default=0) + 1
+    path = version_path(root, version)
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+    fs.create(_fs(spark, f"{path}/_SUCCESS")[1], False).close()
+    return version
+
+
+def read_published(spark: SparkSession, root: str, name: str, version: int | None = None) -> DataFrame:
+    """Table ``name`` of the current version under ``root``, or of a given one."""
+    version = version or current_version(spark, root)
+    if version is None:
+        raise ValueError(f"nothing has been published under {root}")
+    return spark.read.parquet(f"{version_path(root, version)}/{name}")

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import images as im
-from tessera.operators.pixel_layer import Layer, Training, with_logits
+from tessera.operators.pixel_layer import Layer, with_logits
 from tessera.plans.xray import IMAGE_COLUMNS, SIZE, label_decoded
-from tessera.plans.xray_linear import trained_layers
+from tessera.plans.xray_linear import stored_layer
 from tessera.session import checkpoint_root
 from tessera.sources.tables import read_stream
 
@@ -88,8 +88,8 @@ def streamed_logits(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def score_images_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the linear layer, then score the loose files of ``tables_dir`` as a stream."""
-    (layer,), _ = trained_layers(spark, tables_dir, [Training()])
+    """Score the loose files of ``tables_dir`` as a stream with the stored linear layer."""
+    layer = stored_layer(spark, tables_dir)
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/xray_scoring/{uuid.uuid4().hex}"
     run_xray_scoring(spark, tables_dir, tables_dir, work, layer, "linear", glob="xray_files.parquet")
     return streamed_logits(spark, work)

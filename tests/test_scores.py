@@ -14,6 +14,7 @@ CASES = [
     (scores.multiclass_decisions, q.MULTICLASS_DECISIONS_SQL, ["score_id"]),
     (scores.classification_accuracy, q.CLASSIFICATION_ACCURACY_SQL, ["model", "seed", "split"]),
     (scores.precision_recall_f1, q.PRECISION_RECALL_F1_SQL, ["model", "seed", "split"]),
+    (scores.recall_threshold_curve, q.RECALL_THRESHOLD_CURVE_SQL, ["model", "seed", "threshold"]),
     (scores.confusion_matrix, q.CONFUSION_MATRIX_SQL, ["seed", "split", "label", "predicted"]),
     (scores.detection_rate_by_class, q.DETECTION_RATE_SQL, ["model", "seed", "split", "label"]),
     (scores.binary_log_loss, q.BINARY_LOG_LOSS_SQL, ["model", "seed", "split"]),
