@@ -93,32 +93,43 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ranks[ranked] = np.arange(len(ranked))
     table = spark.sparkContext.broadcast(ranks)
 
+    def rank(batches):
+        for batch in batches:
+            packed = [(len(ids) // 4, *pack_numbers(table.value[np.frombuffer(ids, "<u4")]))
+                      for ids in batch.column("ids").to_pylist()]
+            counts, control, data = zip(*packed) if packed else ((), (), ())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()),
+                                   pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                                  names=["doc_id", "count", "control", "data"])
+
     def blocks(batches):
         part, number, before, held, size = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def close():
-            doc_ids, ids = zip(*held)
-            packed = pack_numbers(table.value[np.frombuffer(b"".join(ids), "<u4")])
-            row = ([part], [number], [before], [list(doc_ids)], [[len(x) // 4 for x in ids]], *([x] for x in packed))
+            doc_ids, counts, control, data = zip(*held)
+            values = np.concatenate([unpack_numbers(c, d, n) for n, c, d in zip(counts, control, data)])
+            row = ([part], [number], [before], [list(doc_ids)], [list(counts)], *([x] for x in pack_numbers(values)))
             return pa.record_batch([pa.array(c, t) for c, t in zip(row, _BLOCK.types)], schema=_BLOCK)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id"), batch.column("ids")):
-                held.append((doc_id.as_py(), ids.as_py()))
-                size += len(held[-1][1]) // 4
+            for row in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                held.append(row)
+                size += row[1]
                 if size >= block_tokens:
                     yield close()
                     number, before, held, size = number + 1, before + size, [], 0
         if held:
             yield close()
 
-    # only the written ids are sampled for the ranges, and each document is ranked once, where its block is written
-    (coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # ranks are short, so they are written before documents are sorted; finding the ranges reads that table only
+    short = work.save("ranks", coded.mapInArrow(rank, "doc_id long, count long, control binary, data binary"))
+    work.drop("ids")
+    (short.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
      .mapInArrow(blocks, "part int, block int, before long, doc_ids array<long>, counts array<long>, "
                          "control binary, data binary")
-     .write.option("compression", "none").parquet(f"{folder}/blocks"))
+     .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").write.parquet(f"{folder}/vocabulary")
-    work.drop("ids")
+    work.drop("ranks")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
