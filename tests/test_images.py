@@ -159,3 +159,12 @@ def test_mirror_expression_twice_is_identity(spark):
     twice = once.select(im.mirror_columns(F.col("pixels"), 4).alias("p")).first()["p"]
     assert once.first()["pixels"][:4] == [3, 2, 1, 0]
     assert twice == px
+
+
+def test_warps_move_pixels_by_known_shifts_and_right_angles():
+    img = np.arange(1, 50, dtype=np.uint8).reshape(7, 7)
+    moved = imaging.affine_warp(img, 0.0, 2.0, -1.0, 1.0)
+    assert (moved[:-1, 2:] == img[1:, :-2]).all() and not moved[-1].any() and not moved[:, :2].any()
+    for turns in range(-1, 4):
+        assert (imaging.affine_warp(img, 90.0 * turns, 0.0, 0.0, 1.0) == np.rot90(img, -turns)).all()
+    assert (imaging.affine_warp(img, 0.0, 0.0, 0.0, 3.0) == np.kron(img[2:5, 2:5], np.ones((3, 3), int))[1:8, 1:8]).all()
