@@ -77,7 +77,7 @@ def test_doubtful_labels(spark, sf001):
 
 
 def test_balanced_items(spark, sf001):
-    items = xray.balanced_training_set(spark, sf001).cache()
+    items = xray.balanced_training_set(spark, sf001)
     drawn = xray.rebalance_image_classes(spark, sf001).toPandas()
     kept = items.select("source", "copy_no", "label").toPandas()
     assert not kept.duplicated(["source", "copy_no"]).any() and 0 < len(kept) <= len(drawn)
