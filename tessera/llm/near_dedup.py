@@ -8,13 +8,17 @@ chance collisions, estimates their similarity, and what remains is decided on th
 full sets.
 
 Equal sets are one class from the start, so copies are never compared. Classes
-linked by shared bands form families. A family is cut into blocks, and pairs of
-blocks are compared inside tasks, which return no more links than classes.
+that share a band, and whose registers agree in about as many last bits as those
+of similar sets do, are linked into families; sharing a band alone joins far less
+similar sets too. Hot bands are cut into parts. A family is cut into blocks, and
+pairs of blocks are compared inside tasks, which return no more links than classes.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import chain
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.shingles import buffers, shingle_sets, text_batches
+from tessera.llm.shingles import buffers, mix64, shingle_sets, text_batches
 from tessera.llm.workspace import Workspace
 from tessera.workers import ship_package
 
@@ -63,6 +67,80 @@ def band_rows(percent: int) -> int:
     return 1
 
 
+def differing_bits(percent: int) -> int:
+    """Last bits of registers in which two sets that are ``percent`` % similar differ at most, but for MISSED of them."""
+    differ, missed, bits = (1 - percent / 100) / 2, 1.0, -1  # registers of other elements agree in every second last bit
+    while missed > MISSED:
+        bits += 1
+        missed -= comb(REGISTERS, bits) * differ ** bits * (1 - differ) ** (REGISTERS - bits)
+    return bits
+
+
+def _bands(rows: int):
+    """One row per document and band: the band's hash and the last bits of all registers in two longs."""
+
+    def run(batches):
+        for batch in batches:
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            values = sketch.view(f"u{2 * rows}").astype(np.uint64)
+            count = values.shape[1]
+            band = mix64(values ^ mix64(np.arange(1, count + 1, dtype=np.uint64)))
+            last = np.packbits(sketch & 1, axis=1).view(np.int64)
+            ids = batch.column("doc_id").to_numpy()
+            yield pa.record_batch([np.repeat(ids, count), band.ravel().view(np.int64), np.repeat(last[:, 0], count),
+                                   np.repeat(last[:, 1], count)], names=["doc_id", "band", "last0", "last1"])
+
+    return run
+
+
+def alike_links(group: np.ndarray, last: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that join the rows of each group as far as chains of differences up to ``bits`` reach.
+
+    Rows of a group follow each other. There are fewer pairs than rows.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    sizes = np.diff(np.append(starts, len(group)))
+    leader = np.repeat(starts, sizes)
+    near = np.bitwise_count(last ^ last[leader]).sum(axis=1) <= bits
+    linked = np.flatnonzero(near & (leader != np.arange(len(group))))
+    found = [(leader[linked], linked)]
+    others = np.add.reduceat(~near, starts)
+    for start, size in zip(starts[(others > 0) & (sizes > 2)], sizes[(others > 0) & (sizes > 2)]):
+        rows = np.arange(start, start + size)
+        reached, left = rows[near[rows]][1:].tolist(), rows[~near[rows]]
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+            row = reached.pop()
+            hit = np.bitwise_count(last[left] ^ last[row]).sum(axis=1) <= bits
+            found.append((np.full(hit.sum(), row), left[hit]))
+            reached += left[hit].tolist()
+            left = left[~hit]
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _alike(bits: int):
+    """Links between documents of the same group; rows arrive in the order of their groups."""
+
+    def run(batches):
+        kept = None
+        for batch in chain(batches, [None]):
+            rows = kept
+            if batch is not None:
+                fresh = np.stack([batch.column(c).to_numpy() for c in ("group", "doc_id", "last0", "last1")], axis=1)
+                rows = fresh if kept is None else np.concatenate([kept, fresh])
+            if rows is None or not len(rows):
+                continue
+            # the last group may go on in the next batch
+            end = len(rows) if batch is None else int(np.argmax(rows[:, 0] == rows[-1, 0]))
+            kept = rows[end:]
+            if end:
+                a, b = alike_links(rows[:end, 0], rows[:end, 2:].view(np.uint64), bits)
+                yield pa.record_batch([rows[a, 1], rows[b, 1]], names=["a", "b"])
+
+    return run
+
+
 def _with_sets(docs: DataFrame, width: int, payload: str, pick=lambda batches: batches) -> DataFrame:
     """Replace ``text`` by set_key (hash of the whole set), n_shingles and ``payload``: sketch or shingles.
 
@@ -142,7 +220,8 @@ def _links(percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_classes: int = 256) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_classes: int = 256,
+                    part_rows: int = 1024) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs`` (doc_id, text).
 
     Two documents are linked if their sets of ``width``-word shingles have at least
@@ -165,14 +244,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_cl
     first = work.save("first", (
         rows.select("doc_id", "set_key", "sketch").join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"])
         .select("doc_id", "sketch")))
-    registers = band_rows(percent)
-    digits = registers * 4
-    bands = first.select("doc_id", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // registers - 1)),
-        lambda i: F.xxhash64(i, F.substring(F.hex("sketch"), i * digits + 1, F.lit(digits))))).alias("band"))
+    bands = first.mapInArrow(_bands(band_rows(percent)), "doc_id long, band long, last0 long, last1 long")
     bands = bands.repartition("band")  # both sides of the join below read this one exchange
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = bands.join(shared, "band").select(F.col("doc_id").alias("a"), "b")
+    shared = (bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+              .select("band", F.ceil(F.col("n") / part_rows).cast("int").alias("parts")))
+    # every part of a hot band meets every other part in a group of their own
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    met = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                      lambda other: F.xxhash64("band", F.least(part, other), F.greatest(part, other)))
+    groups = (bands.join(shared, "band").select(F.explode(met).alias("group"), "doc_id", "last0", "last1")
+              .repartition("group").sortWithinPartitions("group"))
+    edges = groups.mapInArrow(_alike(differing_bits(percent)), "a long, b long")
     families = connected_components(edges, work, "families")
     sized = families.groupBy("component").agg(F.ceil(F.count("*") / block_classes).cast("int").alias("blocks"))
     members = work.save("members", (

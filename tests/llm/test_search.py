@@ -100,7 +100,7 @@ def test_near_duplicates_equal_brute_force(spark):
     links = [(a, b) for a, b in combinations(sets, 2)
              if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     want = _components(sets, links)
-    got = near_dedup.near_duplicates(docs, block_classes=8).collect()
+    got = near_dedup.near_duplicates(docs, block_classes=8, part_rows=3).collect()
     assert len(got) == len(rows)
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         d: (len(sets[d]), c, d == c) for d, c in want.items()}
@@ -114,3 +114,34 @@ def test_pairs_that_share_half_are_linked(spark):
         rows += [(2 * pair, " ".join(words[:150])), (2 * pair + 1, " ".join(words[50:]))]
     found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=50)
     assert {r.doc_id: r.component_id for r in found.collect()} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
+def test_links_join_what_chains_of_similar_rows_join():
+    rng = np.random.default_rng(5)
+    group = np.sort(rng.integers(0, 60, 400))
+    last = rng.integers(0, 2 ** 63, (400, 2), dtype=np.uint64)
+    for row in rng.integers(1, 400, 300):  # a few bits away from the row before
+        last[row] = last[row - 1] ^ np.uint64(1 << int(rng.integers(0, 60)))
+    a, b = near_dedup.alike_links(group, last, 3)
+    near = [(i, j) for i, j in combinations(range(400), 2)
+            if group[i] == group[j] and np.bitwise_count(last[i] ^ last[j]).sum() <= 3]
+    assert _components(range(400), list(zip(a.tolist(), b.tolist()))) == _components(range(400), near)
+    assert len(a) < 400 and all((min(p), max(p)) in set(near) for p in zip(a.tolist(), b.tolist()))
+
+
+def test_documents_of_the_corpus_are_linked_as_by_brute_force(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    sets, holders = {}, {}
+    for doc, text in table.collect():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[doc] = {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+        for shingle in sets[doc]:
+            holders.setdefault(shingle, []).append(doc)
+    common = Counter(pair for docs in holders.values() for pair in combinations(docs, 2))
+    links = [(a, b) for (a, b), n in common.items() if 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+    found = {d: d for d in sets}
+    while any(found[a] != found[b] for a, b in links):
+        for a, b in links:
+            found[a] = found[b] = min(found[a], found[b])
+    got = near_dedup.near_duplicates(table, width=4, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), found[d]) for d in sets}
