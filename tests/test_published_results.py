@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import engagement, posts, reports, scores, xray, xray_linear
+from tessera.plans import engagement, posts, reports, scores, xray, xray_linear, xray_models
 from tessera.sources import versioned
 
 
@@ -88,3 +88,20 @@ def test_balanced_items(spark, sf001):
     pixels = {r.source: r.pixels_z for r in xray.standardize_pixels(spark, sf001).where("split = 'train'").collect()}
     for row in items.limit(20).collect():
         assert row.pixels_z == pytest.approx(pixels[row.source])
+
+
+def test_model_selection_publishes_metrics_and_choice(spark, tmp_path):
+    rows = []
+    for seed in (0, 1):
+        for split in ("train", "test"):
+            rows += [("careful", seed, split, truth, int(i < 3)) for i, truth in enumerate([1, 1, 0, 0])]
+            rows += [("hasty", seed, split, truth, int(i < 1 + seed)) for i, truth in enumerate([1, 1, 0, 0])]
+    root = str(tmp_path / "selection")
+    means = xray_models.publish_selection(spark, root, spark.createDataFrame(
+        rows, "model string, seed int, split string, truth int, prediction int"))
+    assert {(r.model, r.split): (r.accuracy, r.recall, r.chosen) for r in means.collect()} == {
+        ("careful", "train"): (0.75, 1.0, False), ("careful", "test"): (0.75, 1.0, True),
+        ("hasty", "train"): (0.875, 0.75, False), ("hasty", "test"): (0.875, 0.75, False)}
+    per_seed = versioned.read_published(spark, root, "seed_metrics")
+    assert {(r.seed, r.recall) for r in per_seed.where("model = 'hasty' and split = 'test'").collect()} == {(0, 0.5), (1, 1.0)}
+    assert [r.model for r in versioned.read_published(spark, root, "choice").collect()] == ["careful"]
