@@ -90,6 +90,38 @@ def sigma_clip_bounds(df: DataFrame, value_col: str, k: float = 3.0) -> dict:
     return {"lo": lo, "hi": hi, "rounds": rounds, **stats}
 
 
+def clip_bounds_of_past(df: DataFrame, period: str, value_col: str, periods: list[int], k: float = 3.0) -> dict:
+    """For each of ``periods``, the bounds of an iterated k-sigma clip of the rows of all earlier periods.
+
+    The rule is that of :func:`sigma_clip_bounds`, for a column of whole numbers, whose sums are
+    exact. Each round serves all periods with one aggregation of distinct values. Returns
+    {period: (lo, hi)} for the periods that have earlier rows.
+    """
+    counts = materialize(df.where(F.col(value_col).isNotNull())
+                         .groupBy(F.col(period).alias("p"), F.col(value_col).cast("decimal(18,0)").alias("v"))
+                         .agg(F.count("*").alias("c")))
+    bounds: dict = {}
+    kept: dict = {}
+    open_periods = list(periods)
+    while open_periods:  # a period stays open until a round removes nothing
+        inside = F.array_compact(F.array(*(
+            F.when((F.col("p") < t) & within_bounds(F.col("v"), *bounds.get(t, (None, None))), F.lit(t)) for t in open_periods)))
+        sums = counts.select("v", "c", F.explode(inside).alias("t")).groupBy("t").agg(
+            F.sum("c").alias("n"), F.sum(F.col("v") * F.col("c")).alias("s1"),
+            F.sum(F.col("v") * F.col("v") * F.col("c")).alias("s2")).collect()
+        open_periods = []
+        for row in sums:
+            n, s1, s2 = row["n"], int(row["s1"]), int(row["s2"])
+            if kept.get(row["t"]) == n:
+                continue
+            kept[row["t"]] = n
+            reach = k * ((n * s2 - s1 * s1) / (n * (n - 1))) ** 0.5 if n > 1 else 0.0
+            lo, hi = bounds.get(row["t"], (float("-inf"), float("inf")))
+            bounds[row["t"]] = (max(lo, s1 / n - reach), min(hi, s1 / n + reach))
+            open_periods.append(row["t"])
+    return bounds
+
+
 def within_bounds(value: Column, lo: float | None, hi: float | None) -> Column:
     """value inside [lo, hi] (inclusive); no bounds keeps every non-NULL value."""
     cond = value.isNotNull()

@@ -68,11 +68,11 @@ def repeated_holdout_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_stats(df: DataFrame, group_col: str, cols: list[str]) -> dict:
-    """{group: {col: (mean, sample sd)}} from one aggregation."""
+    """{group: {col: (mean, sample sd)}} from one aggregation; the sd of a single value is exactly 0."""
     aggs = []
     for i, c in enumerate(cols):
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"),
-                 F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}")]
+                 F.when(F.min(c) == F.max(c), 0.0).otherwise(F.stddev_samp(F.col(c).cast("double"))).alias(f"s{i}")]
     out = {}
     for r in df.groupBy(group_col).agg(*aggs).collect():
         out[r[group_col]] = {c: (r[f"m{i}"], r[f"s{i}"]) for i, c in enumerate(cols)}
