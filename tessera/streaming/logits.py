@@ -18,7 +18,7 @@ from tessera.functions import logits as lg
 from tessera.plans.scores import MULTICLASS_MODEL, file_truth
 from tessera.session import checkpoint_root
 from tessera.sources import versioned
-from tessera.sources.tables import read_stream
+from tessera.sources.tables import read_stream, stream_place
 
 RESULT_SCHEMA = "model STRING, seed INT, split STRING, correct BIGINT, total BIGINT, accuracy DOUBLE"
 
@@ -63,5 +63,6 @@ def current_accuracy(spark: SparkSession, work_dir: str) -> DataFrame:
 def logits_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the scoring rows of ``tables_dir`` and return the final accuracy table."""
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/logits_accuracy/{uuid.uuid4().hex}"
-    run_logits_accuracy(spark, tables_dir, tables_dir, work, glob="image_logits.parquet")
+    folder, glob = stream_place(spark, tables_dir, "image_logits")
+    run_logits_accuracy(spark, folder, tables_dir, work, glob=glob)
     return current_accuracy(spark, work)

@@ -23,7 +23,7 @@ from tessera.operators.cleaning import first_failure, latest_per_key
 from tessera.plans.posts import POST_COLUMNS, domain_checks
 from tessera.session import checkpoint_root
 from tessera.sources import versioned
-from tessera.sources.tables import POSTS_SCHEMA, read_stream
+from tessera.sources.tables import POSTS_SCHEMA, read_stream, stream_place
 
 STATE_SCHEMA = T.StructType([*POSTS_SCHEMA.fields, T.StructField("fail_column", T.StringType()),
                              T.StructField("fail_value", T.DoubleType())])
@@ -114,5 +114,6 @@ def quarantined_exports(spark: SparkSession, work_dir: str) -> DataFrame:
 def posts_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the post exports of ``tables_dir`` into a fresh target table and return it."""
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/posts_upsert/{uuid.uuid4().hex}"
-    run_posts_upsert(spark, tables_dir, work, glob="posts.parquet")
+    folder, glob = stream_place(spark, tables_dir, "posts")
+    run_posts_upsert(spark, folder, work, glob=glob)
     return upserted_posts(spark, work)

@@ -19,7 +19,7 @@ from tessera.operators.pixel_layer import Layer, with_logits
 from tessera.plans.xray import IMAGE_COLUMNS, SIZE, label_decoded
 from tessera.plans.xray_linear import stored_layer
 from tessera.session import checkpoint_root
-from tessera.sources.tables import read_stream
+from tessera.sources.tables import read_stream, stream_place
 
 IMAGE_SCHEMA = ("source STRING, file_id BIGINT, archive_id BIGINT, label INT, orig_height INT, "
                 "orig_width INT, channels INT, height INT, width INT, pixels ARRAY<INT>")
@@ -52,7 +52,8 @@ def ingested_images(spark: SparkSession, work_dir: str) -> DataFrame:
 def xray_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the loose files of ``tables_dir`` into a fresh image table and return it."""
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/xray_ingest/{uuid.uuid4().hex}"
-    run_xray_ingest(spark, tables_dir, tables_dir, work, glob="xray_files.parquet")
+    folder, glob = stream_place(spark, tables_dir, "xray_files")
+    run_xray_ingest(spark, folder, tables_dir, work, glob=glob)
     return ingested_images(spark, work)
 
 

@@ -111,3 +111,15 @@ def test_streamed_scores_equal_batch_scores(spark, data_root):
     imgs = xray.ingest_xray_images(spark, tables).filter(F.col("file_id").isNotNull())
     want = with_logits(imgs.select("source", "pixels"), layer).toPandas()
     assert_same_rows(got[["source", "logits"]], want, ["source"], rtol=1e-6)
+
+
+def test_streams_read_tables_that_are_folders(spark, data_root):
+    """A table is one file or a folder of part files; both give the same rows."""
+    tables, folder = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    for name in ("posts", "image_logits", "xray_files", "xray_archives", "image_classes"):
+        read_table(spark, tables, name).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for stream, key in ((sposts.posts_stream_upsert, ["post_id"]), (slog.logits_stream_accuracy, ["model", "seed", "split"]),
+                        (sxray.xray_stream_ingest, ["source"])):
+        got = stream(spark, folder).toPandas()
+        assert len(got)
+        assert_same_rows(got, stream(spark, tables).toPandas(), key)
