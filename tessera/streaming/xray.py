@@ -92,5 +92,6 @@ def score_images_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the loose files of ``tables_dir`` as a stream with the stored linear layer."""
     layer = stored_layer(spark, tables_dir)
     work = f"{checkpoint_root(spark).rstrip('/')}/streams/xray_scoring/{uuid.uuid4().hex}"
-    run_xray_scoring(spark, tables_dir, tables_dir, work, layer, "linear", glob="xray_files.parquet")
+    folder, glob = stream_place(spark, tables_dir, "xray_files")
+    run_xray_scoring(spark, folder, tables_dir, work, layer, "linear", glob=glob)
     return streamed_logits(spark, work)

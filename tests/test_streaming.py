@@ -123,3 +123,5 @@ def test_streams_read_tables_that_are_folders(spark, data_root):
         got = stream(spark, folder).toPandas()
         assert len(got)
         assert_same_rows(got, stream(spark, tables).toPandas(), key)
+    scored = sxray.score_images_stream(spark, folder).select("source").toPandas()
+    assert_same_rows(scored, sxray.xray_stream_ingest(spark, tables).select("source").toPandas(), ["source"])
