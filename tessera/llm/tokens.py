@@ -20,7 +20,7 @@ import pyarrow as pa
 LONG_GAP = 10_000
 """White space in a row that the quick way does not take."""
 
-_BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BYTE_PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 _LETTERS, _NUMBERS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼½¾"
 _LATIN = re.compile("[\t\n\r -~\xa1-ſ]*")
 _LATIN_WORDS = re.compile(rf"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\s{_LETTERS}{_NUMBERS}]+")
@@ -88,7 +88,8 @@ class TextEncoder:
             text = "\0".join([*words, ""])
         elif len(text) > LONG_GAP and re.search(rf"\s{{{LONG_GAP}}}", text):
             return np.array(self.raw(text), np.int32)
-        return self._ids[self._merger.encode_ordinary(text)] if text else np.zeros(0, np.int32)
+        merged = self._merger.encode_ordinary(text)
+        return self._ids[np.fromiter(merged, np.int32, len(merged))]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, offsets: one more than texts)."""

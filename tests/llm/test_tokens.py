@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import packing, token_files
@@ -53,6 +54,29 @@ def test_numbers_of_every_size_survive_packing():
         assert (token_files.unpack_numbers(*token_files.pack_numbers(values), count) == values).all()
 
 
+def test_documents_packed_together_equal_documents_packed_alone():
+    rng = np.random.default_rng(1)
+    counts = np.array([3, 1, 0, 8, 5])
+    values = (2 ** (rng.random(counts.sum()) * 32)).astype(np.uint32)
+    control, data, sizes = token_files._pack_runs(values, counts)
+    alone = [token_files.pack_numbers(part) for part in np.split(values, np.cumsum(counts)[:-1])]
+    assert (control.tobytes(), data.tobytes()) == tuple(b"".join(part) for part in zip(*alone))
+    assert sizes.tolist() == [len(data) for _, data in alone]
+    assert (token_files._join_runs(control.tobytes(), counts), data.tobytes()) == token_files.pack_numbers(values)
+
+
+@pytest.mark.parametrize("kind", ["<u2", "<u4"])
+def test_ids_of_a_batch_are_sliced_between_documents(kind):
+    kind = np.dtype(kind)
+    rows = [np.arange(n, dtype=kind).tobytes() for n in (4, 1, 9, 2, 2)]
+    batch = pa.record_batch([pa.array([b"four", *rows])], names=["ids"]).slice(1)
+    parts = list(token_files._id_slices(batch, kind, max_bytes=6 * kind.itemsize))
+    assert len(parts) > 1 and np.concatenate([counts for _, _, counts in parts]).tolist() == [4, 1, 9, 2, 2]
+    assert [first for first, _, _ in parts] == np.cumsum([0, *(len(counts) for _, _, counts in parts)])[:-1].tolist()
+    assert all(len(ids) == counts.sum() for _, ids, counts in parts)
+    assert b"".join(ids.tobytes() for _, ids, _ in parts) == b"".join(rows)
+
+
 def test_token_files_read_back_in_order(spark):
     coder = TextEncoder(path(FILES[1]))
     docs = spark.createDataFrame(DOCS, "doc_id long, text string, control string")
