@@ -54,3 +54,11 @@ def test_splits_and_rejects_write_no_second_copy_of_the_images(spark, data_root)
     assert xray.clean_split_images(spark, tables).count()
     assert xray.xray_reject_report(spark, tables).count()
     assert set(os.listdir(folder)) == before
+
+
+def test_members_of_a_large_archive_leave_in_portions():
+    large = make_zip({f"normal/{i}.png": bytes(3 * 2 ** 20) for i in range(7)})  # zeros made up for the test, not images
+    batch = pa.record_batch([pa.array([1]), pa.array(["a"]), pa.array([large])], names=["archive_id", "name", "content"])
+    out = list(_expand([batch]))
+    assert [b.num_rows for b in out] == [3, 3, 1]
+    assert [m for b in out for m in b.column("member").to_pylist()] == [f"normal/{i}.png" for i in range(7)]
