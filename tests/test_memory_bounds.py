@@ -1,6 +1,7 @@
 """Tasks hold few images and archives at once, and derived image tables are not written again."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +63,15 @@ def test_members_of_a_large_archive_leave_in_portions():
     out = list(_expand([batch]))
     assert [b.num_rows for b in out] == [3, 3, 1]
     assert [m for b in out for m in b.column("member").to_pylist()] == [f"normal/{i}.png" for i in range(7)]
+
+
+def test_warped_images_never_become_python_lists():
+    levels = np.tile(np.arange(64 * 64, dtype=np.int32) % 251, im.IMAGES_AT_ONCE)  # pixels made up for the test
+    pixels = pa.ListArray.from_arrays(pa.array(np.arange(im.IMAGES_AT_ONCE + 1, dtype=np.int32) * 64 * 64), pa.array(levels))
+    batch = pa.record_batch([pa.array([True] * im.IMAGES_AT_ONCE), pixels], names=["flip", "pixels"])
+    tracemalloc.start()
+    (out,) = im._warp_batches(64, 64, ["flip"])([batch])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(out.column("pixels").flatten().to_numpy().reshape(-1, 64, 64), levels.reshape(-1, 64, 64)[:, :, ::-1])
+    assert peak < 20 * levels.size, peak / levels.size
